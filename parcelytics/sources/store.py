@@ -106,6 +106,14 @@ class TableStore:
             paths = [self.base_path(name)]
         return paths + self._committed(f"{self._table_dir(name)}/appends")
 
+    def append_paths(self, name: str) -> list[str]:
+        """Committed appends of ``name`` made through this warehouse."""
+        return self._committed(f"{self._table_dir(name)}/appends") if self.warehouse else []
+
+    def keyed_paths(self, area: str) -> list[str]:
+        """Committed side outputs written with :meth:`write_keyed` under ``area``."""
+        return self._committed(f"{self.warehouse}/{area}") if self.warehouse else []
+
     # -- reads -------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         schema = TABLES[name]

@@ -419,12 +419,13 @@ def price_distribution_stats(sales: DataFrame, flags: DataFrame, f: SaleFilter =
     )
 
 
-REGRESSION_X = {
-    "age": F.col("transaction_year") - F.col("building_year"),
-    "area_m2": F.col("area_m2").cast("double"),
-    "building_year": F.col("building_year"),
-    "transaction_year": F.col("transaction_year"),
-}
+def regression_x(name: str) -> Column:
+    """Explanatory variable of the price regression: age at sale, area, build year or sale year."""
+    if name == "age":
+        return F.col("transaction_year") - F.col("building_year")
+    if name in ("area_m2", "building_year", "transaction_year"):
+        return F.col(name)
+    raise ValueError(f"unknown regression variable {name!r}")
 
 
 def price_regression(
@@ -440,7 +441,7 @@ def price_regression(
     One aggregation over ``rollup(structure)`` yields both scopes; ``grouping_id`` tells them
     apart. A line needs at least two points and a non-constant ``x``.
     """
-    xs = REGRESSION_X[x].cast("double")
+    xs = regression_x(x).cast("double")
     rows = filter_sales(sales, flags, f).select("structure", xs.alias("x"), F.col(y).cast("double").alias("y"))
     rows = rows.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     if x == "age":

@@ -11,11 +11,12 @@ task. When one segment holds a third of all sales that task holds a third of the
 2. roll those counts into coarse buckets (``value >> bits``) and run a window per group over
    the buckets - at most ``2**(31 - bits)`` rows whatever the group size - to find the
    bucket(s) holding the two middle ranks;
-3. join the fine counts of just those buckets and walk them in order (at most ``2**bits``
-   rows per bucket) to read the two middle values.
+3. collect each bucket's distinct values (at most ``2**bits`` per bucket), keep only the
+   target buckets (a broadcast join against at most two rows per group) and walk their sorted
+   values to read the two middle values.
 
-Means and extra averages come from the same pre-aggregated counts, so the input is scanned
-once. ``method="percentile"`` is the single-shuffle alternative for groups known to be small.
+Means and extra averages come from the same pre-aggregated counts, and both branches share
+one histogram shuffle, so the input is scanned once. ``method="percentile"`` is the single-shuffle alternative for groups known to be small.
 """
 
 from __future__ import annotations
@@ -103,46 +104,53 @@ def group_stats(
         hist_aggs += [F.sum(c.cast(dec)).alias(f"_xs{i}"), F.count(c).alias(f"_xc{i}")]
     hist = rows.groupBy(*keys, F.col(value).cast("long").alias("_v")).agg(*hist_aggs)
     hist = hist.withColumn("_b", F.shiftright("_v", bucket_bits))
+    extra_cols = [f"_x{k}{i}" for i in range(len(extras)) for k in ("s", "c")]
 
+    # Slim branch: bucket totals and, per group, where each bucket starts in rank order.
     bucket_aggs = [F.sum("_c").alias("_bc"), F.sum(F.col("_v").cast(dec) * F.col("_c")).alias("_bs")]
-    for i in range(len(extras)):
-        bucket_aggs += [F.sum(f"_xs{i}").alias(f"_bxs{i}"), F.sum(f"_xc{i}").alias(f"_bxc{i}")]
-    buckets = hist.groupBy(*keys, "_b").agg(*bucket_aggs)
-
+    bucket_aggs += [F.sum(c).alias(f"_b{c[1:]}") for c in extra_cols]
+    slim = hist.groupBy(*keys, "_b").agg(*bucket_aggs)
     whole = Window.partitionBy(*keys)
     running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = [F.sum("_bc").over(whole).alias("_n"), F.sum("_bs").over(whole).alias("_s")]
-    for i in range(len(extras)):
-        totals += [F.sum(f"_bxs{i}").over(whole).alias(f"_txs{i}"), F.sum(f"_bxc{i}").over(whole).alias(f"_txc{i}")]
-    located = buckets.select(
-        *keys, "_b", "_bc", (F.sum("_bc").over(running) - F.col("_bc")).alias("_start"), *totals
-    )
-    lo_rank = F.expr("(_n - 1) div 2")
-    hi_rank = F.expr("_n div 2")
-    located = located.withColumn("_rlo", lo_rank).withColumn("_rhi", hi_rank)
+    totals += [F.sum(f"_b{c[1:]}").over(whole).alias(f"_t{c[1:]}") for c in extra_cols]
+    located = slim.select(*keys, "_b", "_bc", (F.sum("_bc").over(running) - F.col("_bc")).alias("_start"), *totals)
+    located = located.withColumn("_rlo", F.expr("(_n - 1) div 2")).withColumn("_rhi", F.expr("_n div 2"))
     end = F.col("_start") + F.col("_bc")
-    targets = located.where(
-        ((F.col("_rlo") >= F.col("_start")) & (F.col("_rlo") < end))
-        | ((F.col("_rhi") >= F.col("_start")) & (F.col("_rhi") < end))
-    ).drop("_bc")
-
-    fine = _null_safe_join(hist.select(*keys, "_b", "_v", "_c"), targets, keys, ["_b"])
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fine = fine.withColumn("_vend", F.col("_start") + F.sum("_c").over(in_bucket))
-    fine = fine.withColumn("_vstart", F.col("_vend") - F.col("_c"))
-
-    def holds(rank: str) -> Column:
-        return (F.col(rank) >= F.col("_vstart")) & (F.col(rank) < F.col("_vend"))
-
+    has_lo = (F.col("_rlo") >= F.col("_start")) & (F.col("_rlo") < end)
+    has_hi = (F.col("_rhi") >= F.col("_start")) & (F.col("_rhi") < end)
+    targets = located.where(has_lo | has_hi).withColumn("_has_lo", has_lo).withColumn("_has_hi", has_hi)
+
+    # Value branch: each bucket's distinct values with counts (at most 2**bucket_bits entries).
+    # Carrying the extra sums keeps the histogram identical in both branches, so Spark reuses
+    # its shuffle instead of scanning the input twice.
+    values = hist.groupBy(*keys, "_b").agg(
+        F.collect_list(F.struct("_v", "_c", *extra_cols)).alias("_vals")
+    )
+    # Null-safe on every key: a plain equality would let Spark infer and push an IS NOT NULL
+    # filter into one branch only, and the two branches would stop sharing the histogram.
+    picked_rows = _null_safe_join(values, targets, [*keys, "_b"], [])
+    walk = F.aggregate(
+        F.array_sort(F.transform("_vals", lambda x: F.struct(x["_v"].alias("v"), x["_c"].alias("c")))),
+        F.struct(
+            F.col("_start").alias("cum"),
+            F.lit(None).cast("long").alias("lo"),
+            F.lit(None).cast("long").alias("hi"),
+        ),
+        lambda acc, x: F.struct(
+            (acc["cum"] + x["c"]).alias("cum"),
+            F.when(acc["lo"].isNull() & (F.col("_rlo") < acc["cum"] + x["c"]), x["v"]).otherwise(acc["lo"]).alias("lo"),
+            F.when(acc["hi"].isNull() & (F.col("_rhi") < acc["cum"] + x["c"]), x["v"]).otherwise(acc["hi"]).alias("hi"),
+        ),
+    )
+    picked_rows = picked_rows.withColumn("_walk", walk)
     picks = [
-        F.max(F.when(holds("_rlo"), F.col("_v"))).alias("_lo"),
-        F.max(F.when(holds("_rhi"), F.col("_v"))).alias("_hi"),
+        F.max(F.when(F.col("_has_lo"), F.col("_walk.lo"))).alias("_lo"),
+        F.max(F.when(F.col("_has_hi"), F.col("_walk.hi"))).alias("_hi"),
         F.max("_n").alias("_n"),
         F.max("_s").alias("_s"),
-    ]
-    for i in range(len(extras)):
-        picks += [F.max(f"_txs{i}").alias(f"_txs{i}"), F.max(f"_txc{i}").alias(f"_txc{i}")]
-    picked = fine.groupBy(*keys).agg(*picks)
+    ] + [F.max(f"_t{c[1:]}").alias(f"_t{c[1:]}") for c in extra_cols]
+    picked = picked_rows.groupBy(*keys).agg(*picks)
     out = [
         *keys,
         F.col("_n").cast("long").alias("n"),

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,17 +31,25 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+class BatchResult(NamedTuple):
+    """What a batch load did: every typed batch record (with ``reasons``) and the new sales."""
+
+    checked: DataFrame
+    appended: DataFrame
+
+
 def load_batch(
     store: TableStore,
     landed: DataFrame,
     job_key: str,
     loaded_at: dt.datetime | None = None,
     provenance: bool = False,
-) -> DataFrame:
+) -> BatchResult:
     """Type, check, deduplicate and append one batch of landed records.
 
-    Returns the appended sales (read back from the committed folder) with the batch columns
-    ``response_id``, ``record_pos`` and ``request_year`` kept for reporting. With
+    ``appended`` holds the new sales (read back from the committed folder) with the batch
+    columns ``response_id``, ``record_pos`` and ``request_year`` kept for reporting; ``checked``
+    is the materialised typed batch, so reports never read the feed a second time. With
     ``provenance`` the record behind each new sale is also written under ``job_key`` before
     the append, so a replayed batch (which finds nothing new) keeps the earlier record.
     """
@@ -69,20 +78,23 @@ def load_batch(
     small = first.count() <= SMALL_BATCH_ROWS
     # Fixed before the append, so the rows written and the rows reported are the same.
     new = ingest.unseen(first, stored, small).checkpoint()
-    start = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max")).first()["_max"] + 1
+    start = (stored.agg(F.max("id").alias("_max")).first()["_max"] or 0) + 1
     rows = ingest.as_transactions(new, F.lit(start), loaded_at)
     keep = new.select(F.col("source_hash").alias("_h"), "response_id", "record_pos", "request_year")
     written = rows
     if not new.isEmpty():
         if provenance:
             store.write_keyed("provenance", job_key, new.select("source_hash", "response_id", "record_pos"))
-        written = spark.read.schema(rows.schema).parquet(store.append("transactions", rows))
-    return written.join(keep, written["source_hash"] == keep["_h"], "inner").drop("_h")
+        # Clustered by year and place, so row-group statistics prune later scans of the sales.
+        clustered = rows.sortWithinPartitions("transaction_year", "prefecture_code", "municipality_code")
+        written = spark.read.schema(rows.schema).parquet(store.append("transactions", clustered))
+    appended = written.join(keep, written["source_hash"] == keep["_h"], "inner").drop("_h")
+    return BatchResult(checked, appended)
 
 
-def _report(landed: DataFrame, appended: DataFrame, keys: Sequence[str]) -> DataFrame:
-    fetched = landed.groupBy(*keys).agg(F.count(F.lit(1)).alias("fetched"))
-    new = appended.groupBy(*keys).agg(F.count(F.lit(1)).alias("new"))
+def _report(result: BatchResult, keys: Sequence[str]) -> DataFrame:
+    fetched = result.checked.groupBy(*keys).agg(F.count(F.lit(1)).alias("fetched"))
+    new = result.appended.groupBy(*keys).agg(F.count(F.lit(1)).alias("new"))
     return fetched.join(new, list(keys), "left").select(
         *keys, "fetched", F.coalesce(F.col("new"), F.lit(0)).cast("long").alias("new")
     )
@@ -102,8 +114,7 @@ def load_partition(
     )
     landed = ingest.landed_records(store.read("feed_records"), responses)
     key = f"partition-{prefecture}-{year}-{'-'.join(map(str, quarters or [0]))}"
-    appended = load_batch(store, landed, key)
-    report = _report(landed, appended, ["prefecture_code", "request_year"])
+    report = _report(load_batch(store, landed, key), ["prefecture_code", "request_year"])
     one = store.spark.createDataFrame([(prefecture, year)], "prefecture_code string, request_year int")
     return one.join(report, ["prefecture_code", "request_year"], "left").select(
         "prefecture_code", "request_year",
@@ -118,8 +129,8 @@ def load_history(store: TableStore, start_year: int = 2005, prefectures: Sequenc
     if prefectures:
         responses = responses.where(F.col("prefecture_code").isin(list(prefectures)))
     landed = ingest.landed_records(store.read("feed_records"), responses)
-    appended = load_batch(store, landed, f"history-{start_year}-{'-'.join(prefectures or ['all'])}")
-    return _report(landed, appended, ["prefecture_code", "request_year"]).orderBy("prefecture_code", "request_year")
+    result = load_batch(store, landed, f"history-{start_year}-{'-'.join(prefectures or ['all'])}")
+    return _report(result, ["prefecture_code", "request_year"]).orderBy("prefecture_code", "request_year")
 
 
 def latest_published_quarter(responses: DataFrame, as_of: dt.date, probe_prefecture: str = "13") -> DataFrame:
@@ -150,9 +161,9 @@ def load_incremental(store: TableStore, as_of: dt.date = dt.date(2026, 1, 9)) ->
         "inner",
     ).where(F.col("http_status") == 200)
     landed = ingest.landed_records(store.read("feed_records"), picked.drop("year", "quarter"))
-    appended = load_batch(store, landed, f"incremental-{as_of.isoformat()}")
-    fetched = landed.groupBy("prefecture_code").agg(F.count(F.lit(1)).alias("fetched"))
-    new = appended.groupBy("prefecture_code").agg(F.count(F.lit(1)).alias("new"))
+    result = load_batch(store, landed, f"incremental-{as_of.isoformat()}")
+    fetched = result.checked.groupBy("prefecture_code").agg(F.count(F.lit(1)).alias("fetched"))
+    new = result.appended.groupBy("prefecture_code").agg(F.count(F.lit(1)).alias("new"))
     report = (
         picked.select("prefecture_code", "year", "quarter").distinct()
         .join(fetched, "prefecture_code", "left")

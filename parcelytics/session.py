@@ -24,3 +24,4 @@ def build_session(master: str | None = None, app: str = "parcelytics", **conf: s
     for key, value in {**defaults, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+

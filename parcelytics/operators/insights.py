@@ -292,10 +292,45 @@ def regional_yoy(
         names, "prefecture_code", "inner"
     )
     st = median_table(rows.withColumnRenamed("transaction_year", "year"), [group_col, "year"], min_count)
+    return year_on_year(st, group_col).select(group_col, "year", "median_price", "yoy_pct").orderBy(group_col, "year")
+
+
+def year_on_year(medians: DataFrame, group_col: str) -> DataFrame:
+    """Add ``yoy_pct``: percent change of ``median_price`` on the same group's previous year.
+
+    NULL unless the previous year's row exists; gaps are not bridged.
+    """
     w = Window.partitionBy(group_col).orderBy("year")
     prev_year, prev = F.lag("year").over(w), F.lag("median_price").over(w)
     change = F.when(prev_year == F.col("year") - 1, (F.col("median_price") - prev) / prev * 100)
-    return st.select(group_col, "year", "median_price", change.cast("double").alias("yoy_pct")).orderBy(group_col, "year")
+    return medians.withColumn("yoy_pct", change.cast("double"))
+
+
+def district_yoy(
+    sales: DataFrame,
+    prefecture: str = "13",
+    municipalities: Sequence[str] = ("13104",),
+    types: Sequence[str] = (CONDO,),
+    years: tuple[int, int] = (2016, 2024),
+    min_count: int = 3,
+) -> DataFrame:
+    """Per district and sale year: median price per m² and percent change on the year before."""
+    cond = (
+        valid_price()
+        & F.col("district_name").isNotNull()
+        & (F.col("district_name") != "")
+        & F.col("transaction_year").between(*years)
+        & (F.col("prefecture_code") == prefecture)
+    )
+    if municipalities:
+        cond = cond & F.col("municipality_code").isin(list(municipalities))
+    if types:
+        cond = cond & F.col("property_type_raw").isin(list(types))
+    rows = sales.where(cond).select("district_name", F.col("transaction_year").alias("year"), "unit_price")
+    st = median_table(rows, ["district_name", "year"], min_count)
+    return year_on_year(st, "district_name").select("district_name", "year", "n", "median_price", "yoy_pct").orderBy(
+        "district_name", "year"
+    )
 
 
 def city(code: Column | str = "municipality_code") -> Column:

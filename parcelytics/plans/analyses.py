@@ -7,6 +7,8 @@ operator functions these call.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -378,3 +380,25 @@ def validate_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.load_audit(tables(spark, base_dir).transactions)
 
+
+
+# -- further analyses ----------------------------------------------------------------------------------
+
+
+def district_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.district_yoy(tables(spark, base_dir).transactions)
+
+
+def latest_available_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    from parcelytics.plans.loading import latest_published_quarter
+
+    return latest_published_quarter(tables(spark, base_dir).feed_responses, dt.date(2026, 1, 9))
+
+
+def price_trends_yearly_converted(spark: SparkSession, base_dir: str) -> DataFrame:
+    return currency.yearly_trends_converted(price_trends_yearly(spark, base_dir), tables(spark, base_dir).fx_rates)
+
+
+def rejection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    checked = ingest.validation_reasons(_typed_feed(spark, base_dir), tables(spark, base_dir).prefectures)
+    return ingest.rejection_summary(checked)

@@ -60,10 +60,25 @@ EXPORTS = {
 }
 
 
+CSV_OPTIONS = {
+    "header": True,
+    "encoding": "UTF-8",
+    # Names can end in spaces; keep them byte for byte.
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` as a CSV folder with a header line and read it back with the same types."""
-    rows.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(folder)
-    return rows.sparkSession.read.schema(rows.schema).option("header", True).csv(folder)
+    """Write ``rows`` as a CSV folder with a header line and read it back with the same types.
+
+    NULL is written as an empty field and an empty string as ``""``, so both survive the trip.
+    """
+    rows.write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder)
+    # An unquoted empty field is NULL; a quoted one ("") is the empty string. The reader's null
+    # marker is set to a control character so the two do not collapse into NULL.
+    reader = rows.sparkSession.read.schema(rows.schema).options(**CSV_OPTIONS).option("nullValue", "\u0000")
+    return reader.csv(folder)
 
 
 def csv_export(spark: SparkSession, base_dir: str, which: str = "municipality_prices") -> DataFrame:

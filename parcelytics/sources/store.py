@@ -39,7 +39,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="parcelytics-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
+    # Later calls find the folder through the context's checkpoint directory.
     spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 

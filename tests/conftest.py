@@ -22,7 +22,6 @@ def spark():
         "local[8]",
         **{
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.driver.memory": "6g",
         },

@@ -85,9 +85,11 @@ def load_batch(
     if not new.isEmpty():
         if provenance:
             store.write_keyed("provenance", job_key, new.select("source_hash", "response_id", "record_pos"))
-        # Clustered by year and place, so row-group statistics prune later scans of the sales.
+        # Written partitioned by sale year and clustered by place inside each year, so year
+        # filters prune partitions and place filters prune row groups in later scans. Sorting
+        # within tasks (no shuffle) keeps one open file per task and no year in a single task.
         clustered = rows.sortWithinPartitions("transaction_year", "prefecture_code", "municipality_code")
-        written = spark.read.schema(rows.schema).parquet(store.append("transactions", clustered))
+        written = store.read_appends("transactions", [store.append("transactions", clustered)])
     appended = written.join(keep, written["source_hash"] == keep["_h"], "inner").drop("_h")
     return BatchResult(checked, appended)
 

@@ -3,8 +3,9 @@
 A dataset directory holds one Parquet file or folder per table (``<base>/<name>.parquet``).
 Jobs never write there. They write into a *warehouse* directory instead:
 
-* ``<warehouse>/<name>/appends/<batch>/`` - rows appended to a growing table (the sales);
-  the table is the dataset file plus every committed append.
+* ``<warehouse>/<name>/appends/<batch>/`` - rows appended to a growing table (the sales),
+  partitioned by its partition column (sale year); the table is the dataset file plus every
+  committed append, read as a union so year filters prune the appended partitions.
 * ``<warehouse>/<name>/versions/v<NNNNNN>/`` - a full new version of a small table that is
   rewritten as a whole (flags, rates, dimensions); the newest committed version wins.
 
@@ -22,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelytics.sources.schemas import TABLES
 
+# Partition column of appends to growing tables.
+APPEND_PARTITIONS = {"transactions": "transaction_year"}
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -97,14 +101,16 @@ class TableStore:
         ]
 
     def current_paths(self, name: str) -> list[str]:
-        """Folders and files that make up the table now."""
+        """Folders and files that make up the table now (base or newest version, then appends)."""
+        return self._whole_paths(name) + self.append_paths(name)
+
+    def _whole_paths(self, name: str) -> list[str]:
         if self.warehouse is None:
             return [self.base_path(name)]
         versions = self._committed(f"{self._table_dir(name)}/versions")
-        paths = [versions[-1]] if versions else []
-        if not paths and self._fs.exists(self.base_path(name)):
-            paths = [self.base_path(name)]
-        return paths + self._committed(f"{self._table_dir(name)}/appends")
+        if versions:
+            return [versions[-1]]
+        return [self.base_path(name)] if self._fs.exists(self.base_path(name)) else []
 
     def append_paths(self, name: str) -> list[str]:
         """Committed appends of ``name`` made through this warehouse."""
@@ -117,16 +123,40 @@ class TableStore:
     # -- reads -------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         schema = TABLES[name]
-        paths = self.current_paths(name)
-        if not paths:
+        whole, appends = self._whole_paths(name), self.append_paths(name)
+        parts = []
+        if whole:
+            parts.append(self.spark.read.schema(schema).parquet(*whole))
+        if appends:
+            parts.append(self.read_appends(name, appends))
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def read_appends(self, name: str, folders: list[str]) -> DataFrame:
+        """Committed append folders of ``name``, partition column taken from the folder names.
+
+        Each folder is its own partitioned dataset, so each is read on its own and the scans
+        are unioned (one read over several roots would mix their partition layouts).
+        """
+        schema = TABLES[name]
+        scans = [self.spark.read.schema(schema).parquet(f).select(*schema.fieldNames()) for f in folders]
+        out = scans[0]
+        for scan in scans[1:]:
+            out = out.unionByName(scan)
+        return out
 
     # -- writes ------------------------------------------------------------------------
     def append(self, name: str, rows: DataFrame) -> str:
         """Commit ``rows`` as a new append of ``name``; returns the folder written."""
         target = f"{self._table_dir(name)}/appends/{uuid.uuid4().hex}"
-        rows.select(*TABLES[name].fieldNames()).write.mode("errorifexists").parquet(target)
+        writer = rows.select(*TABLES[name].fieldNames()).write.mode("errorifexists")
+        if name in APPEND_PARTITIONS:
+            writer = writer.partitionBy(APPEND_PARTITIONS[name])
+        writer.parquet(target)
         return target
 
     def write_version(self, name: str, rows: DataFrame) -> str:

@@ -103,7 +103,7 @@ def streamed_sales(store: TableStore) -> DataFrame:
         prov = spark.read.schema(prov.schema).parquet(*store.keyed_paths("provenance"))
     appended = store.read("transactions").limit(0)
     if store.append_paths("transactions"):
-        appended = spark.read.schema(appended.schema).parquet(*store.append_paths("transactions"))
+        appended = store.read_appends("transactions", store.append_paths("transactions"))
     return appended.join(prov, "source_hash", "inner").select(
         *STREAMED_COLUMNS[:-2],
         F.col("trade_price").cast("long").alias("trade_price"),

@@ -392,10 +392,9 @@ def property_type_trends(
     kept = st.withColumn("_years", F.count(F.lit(1)).over(Window.partitionBy("property_type"))).where(
         F.col("_years") >= min_years
     )
-    types = kept.agg(F.count_distinct("property_type").alias("_types"))
+    types = kept.agg(F.count_distinct("property_type")).scalar()
     return (
-        kept.crossJoin(F.broadcast(types))
-        .where(F.col("_types") >= min_types)
+        kept.where(types >= min_types)
         .select("property_type", "year", "median_price")
         .orderBy("property_type", "year")
     )

@@ -79,18 +79,17 @@ def latest_median(
         YEAR_QUARTER,
         "left_semi",
     )
-    latest = whole_median(in_newest, "unit_price").select(F.col("median").alias("latest_median"))
-    overall = whole_median(capped, "unit_price").select(F.col("median").alias("overall_median"))
-    use_latest = F.col("yq").isNotNull() & F.col("latest_median").isNotNull()
+    latest = whole_median(in_newest, "unit_price").select("median").scalar()
+    overall = whole_median(capped, "unit_price").select("median").scalar()
+    use_latest = F.col("yq").isNotNull() & latest.isNotNull()
     year = F.when(use_latest, F.col("yq.transaction_year")).otherwise(F.lit(years[1]))
     quarter = F.when(use_latest, F.col("yq.transaction_quarter")).otherwise(F.lit(4))
     return (
-        newest.crossJoin(latest).crossJoin(overall)
-        .select(
+        newest.select(
             year.cast("int").alias("year"),
             quarter.cast("int").alias("quarter"),
             F.format_string("%d Q%d", year, quarter).alias("period"),
-            F.when(use_latest, F.col("latest_median")).otherwise(F.col("overall_median")).alias("median_price_m2"),
+            F.when(use_latest, latest).otherwise(overall).alias("median_price_m2"),
             (~use_latest).alias("fallback"),
         )
     )
@@ -386,8 +385,8 @@ def equal_width_bins(df: DataFrame, value: str, bins: int, keys: Sequence[str] =
         bounds = rows.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
         with_bounds = rows.join(bounds, keys, "inner")
     else:
-        bounds = rows.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-        with_bounds = rows.crossJoin(F.broadcast(bounds))
+        bounds = rows.agg(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+        with_bounds = rows.withColumns({"_lo": bounds["lo"], "_hi": bounds["hi"]})
     lo, hi, x = (F.col(c).cast("double") for c in ("_lo", "_hi", value))
     raw = F.floor((x - lo) / (hi - lo) * F.lit(float(bins))) + 1
     binned = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
@@ -413,9 +412,11 @@ def price_histogram(sales: DataFrame, flags: DataFrame, f: SaleFilter = SaleFilt
 def price_distribution_stats(sales: DataFrame, flags: DataFrame, f: SaleFilter = SaleFilter()) -> DataFrame:
     """One row: count, exact median, mean and sample standard deviation of price per m²."""
     sel = filter_sales(sales, flags, f)
-    moments = sel.agg(F.avg("unit_price").alias("mean"), F.stddev_samp("unit_price").alias("stddev"))
-    return whole_median(sel, "unit_price").select("n", "median").crossJoin(moments).select(
-        "n", "median", "mean", "stddev"
+    moments = sel.agg(
+        F.struct(F.avg("unit_price").alias("mean"), F.stddev_samp("unit_price").alias("stddev"))
+    ).scalar()
+    return whole_median(sel, "unit_price").select(
+        "n", "median", moments["mean"].alias("mean"), moments["stddev"].alias("stddev")
     )
 
 

@@ -218,11 +218,11 @@ def similar_property_index(subjects: DataFrame, sales: DataFrame, min_count: int
 
 def track_value(subjects: DataFrame, index: DataFrame, sales: DataFrame, min_rows: int = 2) -> DataFrame:
     """Current value of owned subjects from the index at purchase year and in the newest sale year."""
-    now = sales.agg(F.max("transaction_year").alias("now_year"))
+    now = sales.agg(F.max("transaction_year")).scalar()
     owned = subjects.where(F.col("purchase_year").isNotNull() & F.col("purchase_price").isNotNull()).select(
         "subject_id", "purchase_year", "purchase_price", "building_year"
     )
-    rows = index.join(owned, "subject_id", "inner").crossJoin(F.broadcast(now))
+    rows = index.join(owned, "subject_id", "inner").withColumn("now_year", now)
     year, median = F.col("transaction_year"), F.col("median_price_m2").cast("double")
     per = rows.groupBy("subject_id", "purchase_year", "purchase_price", "building_year", "now_year").agg(
         F.count(F.lit(1)).alias("_rows"),

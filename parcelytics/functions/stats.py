@@ -11,9 +11,9 @@ task. When one segment holds a third of all sales that task holds a third of the
 2. roll those counts into coarse buckets (``value >> bits``) and run a window per group over
    the buckets - at most ``2**(31 - bits)`` rows whatever the group size - to find the
    bucket(s) holding the two middle ranks;
-3. collect each bucket's distinct values (at most ``2**bits`` per bucket), keep only the
-   target buckets (a broadcast join against at most two rows per group) and walk their sorted
-   values to read the two middle values.
+3. keep the histogram rows of those target buckets (a broadcast join against at most two
+   rows per group), collect them per group (at most ``2 * 2**bits`` values) and walk them in
+   value order to read the two middle values.
 
 Means and extra averages come from the same pre-aggregated counts, and both branches share
 one histogram shuffle, so the input is scanned once. ``method="percentile"`` is the single-shuffle alternative for groups known to be small.
@@ -119,21 +119,27 @@ def group_stats(
     end = F.col("_start") + F.col("_bc")
     has_lo = (F.col("_rlo") >= F.col("_start")) & (F.col("_rlo") < end)
     has_hi = (F.col("_rhi") >= F.col("_start")) & (F.col("_rhi") < end)
-    targets = located.where(has_lo | has_hi).withColumn("_has_lo", has_lo).withColumn("_has_hi", has_hi)
-
-    # Value branch: each bucket's distinct values with counts (at most 2**bucket_bits entries).
-    # Carrying the extra sums keeps the histogram identical in both branches, so Spark reuses
-    # its shuffle instead of scanning the input twice.
-    values = hist.groupBy(*keys, "_b").agg(
-        F.collect_list(F.struct("_v", "_c", *extra_cols)).alias("_vals")
+    targets = located.where(has_lo | has_hi).drop("_bc")
+
+    # Value branch: the histogram rows of just the target buckets (at most two per group, so at
+    # most 2 * 2**bucket_bits values), collected per group and walked in value order. Carrying
+    # the extra sums keeps the histogram identical in both branches, so Spark reuses its
+    # shuffle instead of scanning the input twice. Null-safe keys stop Spark from inferring an
+    # IS NOT NULL filter that would make the two branches differ.
+    fine = _null_safe_join(
+        hist.select(*keys, "_b", "_v", "_c", *extra_cols), targets, [*keys, "_b"], []
+    )
+    carried = [F.max(c).alias(c) for c in ("_n", "_s", "_rlo", "_rhi")]
+    carried += [F.max(f"_t{c[1:]}").alias(f"_t{c[1:]}") for c in extra_cols]
+    grouped = fine.groupBy(*keys).agg(
+        F.collect_list(F.struct("_v", "_c", *extra_cols)).alias("_vals"),
+        F.min("_start").alias("_from"),
+        *carried,
     )
-    # Null-safe on every key: a plain equality would let Spark infer and push an IS NOT NULL
-    # filter into one branch only, and the two branches would stop sharing the histogram.
-    picked_rows = _null_safe_join(values, targets, [*keys, "_b"], [])
     walk = F.aggregate(
         F.array_sort(F.transform("_vals", lambda x: F.struct(x["_v"].alias("v"), x["_c"].alias("c")))),
         F.struct(
-            F.col("_start").alias("cum"),
+            F.col("_from").alias("cum"),
             F.lit(None).cast("long").alias("lo"),
             F.lit(None).cast("long").alias("hi"),
         ),
@@ -143,14 +149,7 @@ def group_stats(
             F.when(acc["hi"].isNull() & (F.col("_rhi") < acc["cum"] + x["c"]), x["v"]).otherwise(acc["hi"]).alias("hi"),
         ),
     )
-    picked_rows = picked_rows.withColumn("_walk", walk)
-    picks = [
-        F.max(F.when(F.col("_has_lo"), F.col("_walk.lo"))).alias("_lo"),
-        F.max(F.when(F.col("_has_hi"), F.col("_walk.hi"))).alias("_hi"),
-        F.max("_n").alias("_n"),
-        F.max("_s").alias("_s"),
-    ] + [F.max(f"_t{c[1:]}").alias(f"_t{c[1:]}") for c in extra_cols]
-    picked = picked_rows.groupBy(*keys).agg(*picks)
+    picked = grouped.withColumn("_walk", walk).withColumn("_lo", F.col("_walk.lo")).withColumn("_hi", F.col("_walk.hi"))
     out = [
         *keys,
         F.col("_n").cast("long").alias("n"),

@@ -9,6 +9,7 @@ Every command reads the current tables from ``--data`` (the dataset folder) and
     load --mode rates [--start-year 2005] [--as-of 2026-01-09]
     cleanup --mode scan | report [--view script|dashboard]
     summaries
+    compact
     stream --landing <folder> [--once]
 """
 
@@ -48,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--view", choices=["script", "dashboard"], default="script")
 
     sub.add_parser("summaries", help="recompute the stored summary tables")
+    sub.add_parser("compact", help="fold the loaded sales' append folders into one")
 
     stream = sub.add_parser("stream", help="stream newly landed response files into the sales")
     stream.add_argument("--landing", required=True)
@@ -81,6 +83,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "summaries":
         for name, path in maintenance.write_summaries(store).items():
             print(f"{name}\t{path}")
+    elif args.command == "compact":
+        print(f"compacted into: {store.compact_appends('transactions')}")
     else:
         from parcelytics.streaming.ingest import start_stream_ingest
 

@@ -11,6 +11,10 @@ Jobs never write there. They write into a *warehouse* directory instead:
 
 A folder counts only once Spark has written its ``_SUCCESS`` marker, so a job that dies
 half-way leaves nothing a reader sees, and rerunning it recomputes against committed data.
+
+Compaction folds many appends into one: it first writes a manifest naming the appends it
+replaces (``<name>/retired/<new append>/``), then the new append. The manifest takes effect
+only once that append is committed, so readers see either the old folders or the new one.
 """
 
 from __future__ import annotations
@@ -113,8 +117,32 @@ class TableStore:
         return [self.base_path(name)] if self._fs.exists(self.base_path(name)) else []
 
     def append_paths(self, name: str) -> list[str]:
-        """Committed appends of ``name`` made through this warehouse."""
-        return self._committed(f"{self._table_dir(name)}/appends") if self.warehouse else []
+        """Committed appends of ``name`` made through this warehouse, less compacted ones."""
+        if not self.warehouse:
+            return []
+        committed = self._committed(f"{self._table_dir(name)}/appends")
+        live = {p.rsplit("/", 1)[1] for p in committed}
+        retired: set[str] = set()
+        for manifest in self._committed(f"{self._table_dir(name)}/retired"):
+            if manifest.rsplit("/", 1)[1] in live:
+                retired |= {r["append"] for r in self.spark.read.parquet(manifest).collect()}
+        return [p for p in committed if p.rsplit("/", 1)[1] not in retired]
+
+    def compact_appends(self, name: str) -> str | None:
+        """Fold every live append of ``name`` into one new append; returns it (None if < 2)."""
+        folders = self.append_paths(name)
+        if len(folders) < 2:
+            return None
+        new_id = uuid.uuid4().hex
+        names = [(f.rsplit("/", 1)[1],) for f in folders]
+        self.spark.createDataFrame(names, "append string").coalesce(1).write.mode("overwrite").parquet(
+            f"{self._table_dir(name)}/retired/{new_id}"
+        )
+        rows = self.read_appends(name, folders)
+        part = APPEND_PARTITIONS.get(name)
+        if part:
+            rows = rows.sortWithinPartitions(part)
+        return self.append(name, rows, new_id)
 
     def keyed_paths(self, area: str) -> list[str]:
         """Committed side outputs written with :meth:`write_keyed` under ``area``."""
@@ -150,9 +178,9 @@ class TableStore:
         return out
 
     # -- writes ------------------------------------------------------------------------
-    def append(self, name: str, rows: DataFrame) -> str:
+    def append(self, name: str, rows: DataFrame, append_id: str | None = None) -> str:
         """Commit ``rows`` as a new append of ``name``; returns the folder written."""
-        target = f"{self._table_dir(name)}/appends/{uuid.uuid4().hex}"
+        target = f"{self._table_dir(name)}/appends/{append_id or uuid.uuid4().hex}"
         writer = rows.select(*TABLES[name].fieldNames()).write.mode("errorifexists")
         if name in APPEND_PARTITIONS:
             writer = writer.partitionBy(APPEND_PARTITIONS[name])

@@ -173,3 +173,19 @@ def test_rerun_of_write_jobs_is_a_no_op(spark, data_root, name):
             store.write_version("data_quality_flags", quality.mark_reviewed(flags))
             left = quality.unreviewed_flags(store.read("data_quality_flags"))
             assert left.where(F.col("issue_code") == "sentinel_area_9999").count() == 0
+
+
+def test_compaction_keeps_rows_and_reruns_stay_no_ops(spark, data_root):
+    store = open_store(spark, str(data_root / "sf0.01"), "test_compact")
+    loading.load_partition(store, "13", 2024)
+    loading.load_history(store)
+    before = store.read("transactions")
+    rows_before = before.count()
+    assert len(store.append_paths("transactions")) == 2
+    assert store.compact_appends("transactions") is not None
+    assert len(store.append_paths("transactions")) == 1
+    after = store.read("transactions")
+    assert after.count() == rows_before
+    assert after.select("id", "source_hash").exceptAll(before.select("id", "source_hash")).count() == 0
+    assert _sum_new(loading.load_history(store)) == 0
+    assert store.compact_appends("transactions") is None

@@ -507,12 +507,25 @@ def sample_transactions(
     """A uniform random sample of up to ``size`` selected sales, repeatable for a seed.
 
     Rows are ranked by a seeded 64-bit hash of the id, so the pick does not depend on the
-    partitioning; Spark plans this as a distributed top-k.
+    partitioning, and the ``size`` smallest hashes are kept. Before that top-k, rows whose
+    hash lies above a cut-off are dropped: the cut-off admits about ``size + 10 * sqrt(size)``
+    rows of the selection (the count is a scalar subquery), so each task hands on only a few
+    candidates instead of ``size`` each. The cut-off is monotone in the hash, so when at least
+    ``min(size, n)`` rows pass, the result is exactly the top-k; a second count checks that and
+    drops the cut-off in the (ten-sigma) case where too few pass.
     """
     sel = filter_sales(sales, flags, f)
     age = F.col("transaction_year") - F.col("building_year")
+    rank = F.xxhash64(F.lit(seed), F.col("id"))
+    wanted = float(size) + 10.0 * size ** 0.5 + 10.0
+    total = sel.agg(F.count(F.lit(1))).scalar()
+    share = F.lit(wanted) / total
+    position = rank.cast("double") / F.lit(2.0**64) + F.lit(0.5)
+    passing = sel.where(position <= share).agg(F.count(F.lit(1))).scalar()
+    cut = F.when(passing >= F.least(F.lit(size), total), share).otherwise(F.lit(2.0))
     return (
-        sel.orderBy(F.xxhash64(F.lit(seed), F.col("id")), "id")
+        sel.where(position <= cut)
+        .orderBy(rank, "id")
         .limit(size)
         .select(
             "id", "transaction_year", "unit_price", "trade_price", "area_m2", "building_year",

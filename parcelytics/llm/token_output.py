@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -29,7 +30,8 @@ FILE_COLUMNS = (
 )
 SAMPLE_EVERY = 64
 IDS_PER_FILE = 4_000_000
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 600_000
+LETTERS = regex.compile(r" ?\p{L}+")
 
 
 class EliasFano:
@@ -76,8 +78,9 @@ class EliasFano:
 class ByteLevelEncoder:
     """Encode texts with a byte-level BPE tokenizer, remembering the ids of frequent words.
 
-    Such a tokenizer never merges across a space that stands before a visible character, so the
-    pieces between those spaces can be encoded on their own.
+    Such a tokenizer never merges across a space that stands before a visible character, nor from
+    a word's letters into what follows them, so those pieces can be encoded on their own. Words
+    not met for a long while are forgotten.
     """
 
     def __init__(self, path: str, id_type: str):
@@ -85,18 +88,36 @@ class ByteLevelEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.id_type = Tokenizer.from_file(path), id_type
-        self.memo: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _learn(self, pieces: set[str], split: bool) -> None:
+        recent, older = self.recent, self.older
+        new = []
+        for piece in pieces:
+            if piece in older:
+                recent[piece] = older[piece]
+            else:
+                new.append(piece)
+        if split:
+            heads = [found.end() if (found := LETTERS.match(piece)) else 0 for piece in new]
+            whole = [piece for piece, end in zip(new, heads, strict=True) if end in (0, len(piece))]
+            parts = [(piece, piece[:end], piece[end:]) for piece, end in zip(new, heads, strict=True) if 0 < end < len(piece)]
+            self._learn({x for x in [*whole, *(x for _, *two in parts for x in two)] if x not in recent}, split=False)
+            for piece, head, tail in parts:
+                recent[piece] = recent[head] + recent[tail]
+        elif new:
+            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+                recent[piece] = np.array(found.ids, dtype=self.id_type).tobytes()
 
     def encode(self, text: str) -> bytes:
+        if len(self.recent) > MEMO_ENTRIES:
+            self.recent, self.older = {}, self.recent
         pieces = re.split(r" (?=\S)", text) if re.search(r" (?:\s|$)", text) else text.split(" ")
         pieces[1:] = [" " + p for p in pieces[1:]]
-        if missing := list({p for p in pieces if p not in self.memo}):
-            if len(self.memo) + len(missing) > MEMO_ENTRIES:
-                self.memo.clear()
-                missing = list(set(pieces))
-            for piece, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False), strict=True):
-                self.memo[piece] = np.array(found.ids, dtype=self.id_type).tobytes()
-        return b"".join(map(self.memo.__getitem__, pieces))
+        if missing := {p for p in pieces if p not in self.recent}:
+            self._learn(missing, split=True)
+        return b"".join(map(self.recent.__getitem__, pieces))
 
 
 _ENCODERS: dict[tuple[str, str], ByteLevelEncoder] = {}

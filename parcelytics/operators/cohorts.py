@@ -17,7 +17,7 @@ from parcelytics.functions.lookups import (
     CONDO,
 )
 from parcelytics.functions.stats import group_stats
-from parcelytics.operators.filters import valid_price
+from parcelytics.operators.filters import SaleFilter, valid_price
 
 KEYS = ["transaction_year", "transaction_quarter", "cohort"]
 
@@ -50,8 +50,13 @@ def cohort_rows(
     types: Sequence[str] = (CONDO,),
     years: tuple[int, int] = (2005, 2025),
     targets: Sequence[int] = COHORT_AGE_TARGETS,
+    more: SaleFilter | None = None,
+    shown: Sequence[str] = (),
 ) -> DataFrame:
-    """Selected sales labelled with their cohort; rows without a cohort or quarter dropped."""
+    """Selected sales labelled with their cohort; rows without a cohort or quarter dropped.
+
+    ``more`` adds any other dashboard conditions, and ``shown`` keeps only the named cohorts.
+    """
     cond = valid_price() & F.col("transaction_year").between(*years)
     if prefecture:
         cond = cond & (F.col("prefecture_code") == prefecture)
@@ -59,6 +64,8 @@ def cohort_rows(
         cond = cond & F.col("municipality_code").isin(list(municipalities))
     if types:
         cond = cond & F.col("property_type_raw").isin(list(types))
+    if more:
+        cond = cond & more.condition()
     if kind == "age":
         cond, label = cond & F.col("building_year").isNotNull(), age_cohort(targets)
     elif kind == "size":
@@ -71,6 +78,7 @@ def cohort_rows(
         sales.where(cond)
         .withColumn("cohort", label)
         .where(F.col("cohort").isNotNull() & F.col("transaction_quarter").isNotNull())
+        .where(F.col("cohort").isin(list(shown)) if shown else F.lit(True))
     )
 
 

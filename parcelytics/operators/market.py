@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelytics.functions.bands import band
@@ -62,26 +62,31 @@ def latest_median(
     municipalities: Sequence[str] = ("13103",),
     types: Sequence[str] = (CONDO,),
     years: tuple[int, int] = (2005, 2025),
+    districts: Sequence[str] = (),
+    stations: Sequence[str] = (),
 ) -> DataFrame:
     """Median price per m² of the newest quarter with priced sales, else of the whole range.
 
     The newest quarter is found among sales with a positive price (no cap); its median and
-    the fallback use capped prices. One row with ``fallback`` telling which was used.
+    the fallback use capped prices. One row with ``fallback`` telling which was used. Only the
+    median that is shown gets computed.
     """
     base = sales.where(_place_type_year(prefecture, types, years, municipalities))
-    newest = base.where(F.col("transaction_quarter").isNotNull() & valid_price(cap=False)).agg(
-        F.max(F.struct(*YEAR_QUARTER)).alias("yq")
+    if districts:
+        base = base.where(F.col("district_name").isin(list(districts)))
+    if stations:
+        base = base.where(F.col("nearest_station_code").isin(list(stations)))
+    quarter_key = F.when(F.col("transaction_quarter").isNotNull(), F.struct(*YEAR_QUARTER))
+    newest = base.agg(
+        F.max(F.when(valid_price(cap=False), quarter_key)).alias("yq"),
+        F.max(F.when(valid_price(), quarter_key)).alias("capped"),
     )
-    capped = base.where(valid_price())
-    in_newest = capped.join(
-        F.broadcast(newest.select(F.col("yq.transaction_year").alias("transaction_year"),
-                                  F.col("yq.transaction_quarter").alias("transaction_quarter"))),
-        YEAR_QUARTER,
-        "left_semi",
-    )
-    latest = whole_median(in_newest, "unit_price").select("median").scalar()
-    overall = whole_median(capped, "unit_price").select("median").scalar()
-    use_latest = F.col("yq").isNotNull() & latest.isNotNull()
+    # The newest quarter may hold nothing but prices above the cap.
+    use_latest = F.coalesce(F.col("yq") == F.col("capped"), F.lit(False))
+    chosen = newest.select(F.when(use_latest, F.col("yq.transaction_year") * 10 + F.col("yq.transaction_quarter"))).scalar()
+    own = F.col("transaction_year") * 10 + F.col("transaction_quarter")
+    shown = base.where(valid_price() & (chosen.isNull() | (own == chosen)))
+    median = whole_median(shown, "unit_price").select("median").scalar()
     year = F.when(use_latest, F.col("yq.transaction_year")).otherwise(F.lit(years[1]))
     quarter = F.when(use_latest, F.col("yq.transaction_quarter")).otherwise(F.lit(4))
     return (
@@ -89,7 +94,7 @@ def latest_median(
             year.cast("int").alias("year"),
             quarter.cast("int").alias("quarter"),
             F.format_string("%d Q%d", year, quarter).alias("period"),
-            F.when(use_latest, latest).otherwise(overall).alias("median_price_m2"),
+            median.alias("median_price_m2"),
             (~use_latest).alias("fallback"),
         )
     )
@@ -507,24 +512,19 @@ def sample_transactions(
     """A uniform random sample of up to ``size`` selected sales, repeatable for a seed.
 
     Rows are ranked by a seeded 64-bit hash of the id, so the pick does not depend on the
-    partitioning, and the ``size`` smallest hashes are kept. Before that top-k, rows whose
-    hash lies above a cut-off are dropped: the cut-off admits about ``size + 10 * sqrt(size)``
-    rows of the selection (the count is a scalar subquery), so each task hands on only a few
-    candidates instead of ``size`` each. The cut-off is monotone in the hash, so when at least
-    ``min(size, n)`` rows pass, the result is exactly the top-k; a second count checks that and
-    drops the cut-off in the (ten-sigma) case where too few pass.
+    partitioning, and the ``size`` smallest hashes are kept. Counts per leading bits of the
+    hash first show in which slice the last of them lies, so only rows up to that slice are
+    sorted.
     """
     sel = filter_sales(sales, flags, f)
     age = F.col("transaction_year") - F.col("building_year")
     rank = F.xxhash64(F.lit(seed), F.col("id"))
-    wanted = float(size) + 10.0 * size ** 0.5 + 10.0
-    total = sel.agg(F.count(F.lit(1))).scalar()
-    share = F.lit(wanted) / total
-    position = rank.cast("double") / F.lit(2.0**64) + F.lit(0.5)
-    passing = sel.where(position <= share).agg(F.count(F.lit(1))).scalar()
-    cut = F.when(passing >= F.least(F.lit(size), total), share).otherwise(F.lit(2.0))
+    piece = F.shiftright(rank, 48)
+    counts = sel.groupBy(piece.alias("slice")).agg(F.count(F.lit(1)).alias("n"))
+    up_to = counts.select("slice", F.sum("n").over(Window.orderBy("slice")).alias("n"))
+    last = up_to.where(F.col("n") >= size).agg(F.min("slice")).scalar()
     return (
-        sel.where(position <= cut)
+        sel.where(piece <= F.coalesce(last, F.lit(1 << 15)))
         .orderBy(rank, "id")
         .limit(size)
         .select(

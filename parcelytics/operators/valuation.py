@@ -150,7 +150,11 @@ def verdict(diff_pct: Column) -> Column:
 
 
 def check_listing(subjects: DataFrame, comparables: DataFrame, min_comparables: int = 3) -> DataFrame:
-    """Asking price against comparables: gap, verdict, class and share of cheaper comparables."""
+    """Asking price against comparables: gap, verdict, class and share of cheaper comparables.
+
+    A subject without area has no fair value to compare with: its gap in percent, verdict and
+    class are NULL.
+    """
     listed = subjects.where(F.col("listing_price").isNotNull()).select("subject_id", "listing_price", "area_m2")
     per = comparables.join(listed, "subject_id", "inner")
     cheaper = F.col("unit_price").cast("decimal(20,2)") * F.col("area_m2") < F.col("listing_price")
@@ -161,17 +165,18 @@ def check_listing(subjects: DataFrame, comparables: DataFrame, min_comparables:
     ).where(F.col("_n") >= min_comparables)
     fair = F.col("_median") * F.col("area_m2").cast("double")
     diff = F.col("listing_price").cast("double") - F.col("fair_value")
-    pct = F.col("diff") / F.col("fair_value") * 100
+    pct = F.try_divide("diff", "fair_value") * 100
+    known = F.col("diff_pct").isNotNull()
     return (
         st.withColumn("fair_value", fair)
         .withColumn("diff", diff)
         .withColumn("diff_pct", pct)
         .select(
             "subject_id", "fair_value", "diff", "diff_pct",
-            verdict(F.col("diff_pct")).alias("verdict"),
+            F.when(known, verdict(F.col("diff_pct"))).alias("verdict"),
             F.when(F.col("diff_pct") < -5, F.lit("good"))
             .when(F.col("diff_pct") > 15, F.lit("high"))
-            .otherwise(F.lit("fair"))
+            .when(known, F.lit("fair"))
             .alias("price_class"),
             (100.0 * F.col("_cheaper") / F.col("_n")).alias("percentile"),
         )

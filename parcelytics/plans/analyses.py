@@ -21,7 +21,6 @@ from parcelytics.operators import (
     insights,
     market,
     quality,
-    summaries,
     valuation,
 )
 from parcelytics.sources.store import TableStore
@@ -268,27 +267,6 @@ def regional_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.regional_yoy(t.transactions, t.data_quality_flags, t.prefectures)
 
 
-# -- stored summaries (as queries) -------------------------------------------------------------------
-
-
-def summary_price_trends(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.summary_price_trends(tables(spark, base_dir).transactions)
-
-
-def summary_ward_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = tables(spark, base_dir)
-    return summaries.summary_ward_stats(t.transactions, t.municipalities)
-
-
-def summary_filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = tables(spark, base_dir)
-    return summaries.summary_filter_options(t.transactions, t.prefectures)
-
-
-def summary_year_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.summary_year_ranges(tables(spark, base_dir).transactions)
-
-
 # -- data quality -------------------------------------------------------------------------------------
 
 
@@ -372,9 +350,9 @@ def derive_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return _typed_feed(spark, base_dir).select(*ingest.DERIVED_COLUMNS)
 
 
-def validate_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    checked = ingest.validation_reasons(_typed_feed(spark, base_dir), tables(spark, base_dir).prefectures)
-    return checked.where(F.size("reasons") > 0).select("response_id", "record_pos", "reasons")
+def checked_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every typed feed record with the reasons for which it cannot be stored."""
+    return ingest.validation_reasons(_typed_feed(spark, base_dir), tables(spark, base_dir).prefectures)
 
 
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:

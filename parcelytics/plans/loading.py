@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from parcelytics.operators import currency, ingest
 from parcelytics.sources.store import TableStore
 
-# Batches at or below this many distinct fingerprints are broadcast for the stored-hash check.
-SMALL_BATCH_ROWS = 2_000_000
-
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
@@ -75,9 +72,8 @@ def load_batch(
 
     stored = store.read("transactions")
     first = ingest.first_per_fingerprint(valid).checkpoint()
-    small = first.count() <= SMALL_BATCH_ROWS
     # Fixed before the append, so the rows written and the rows reported are the same.
-    new = ingest.unseen(first, stored, small).checkpoint()
+    new = ingest.unseen(first, stored).checkpoint()
     start = (stored.agg(F.max("id").alias("_max")).first()["_max"] or 0) + 1
     rows = ingest.as_transactions(new, F.lit(start), loaded_at)
     keep = new.select(F.col("source_hash").alias("_h"), "response_id", "record_pos", "request_year")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelytics.operators import quality, summaries
+from parcelytics.operators import ingest, quality, summaries
 from parcelytics.plans import analyses, loading
 from parcelytics.sources.store import TableStore, open_store
 
@@ -90,34 +90,59 @@ def csv_export(spark: SparkSession, base_dir: str, which: str = "municipality_pr
 SUMMARY_TABLES = ("summary_price_trends", "summary_ward_stats", "summary_filter_options", "summary_year_ranges")
 
 
-def write_summaries(store: TableStore) -> dict[str, str]:
-    """Recompute the four summary tables into the store's warehouse; returns their folders.
+def write_summary(store: TableStore, name: str) -> str:
+    """Recompute one summary table and commit it as a new version; returns its folder.
 
-    The trend summary is partitioned by sale year and overwritten with dynamic partition
-    overwrite, so a refresh over some years leaves the other years' files in place.
+    Readers keep the version before until the new one is complete.
     """
     sales = store.read("transactions")
-    out = {}
-    trends = f"{store.warehouse}/summaries/summary_price_trends"
-    (
-        summaries.summary_price_trends(sales)
-        .repartition("transaction_year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("transaction_year")
-        .parquet(trends)
-    )
-    out["summary_price_trends"] = trends
-    others = {
-        "summary_ward_stats": summaries.summary_ward_stats(sales, store.read("municipalities")),
-        "summary_filter_options": summaries.summary_filter_options(sales, store.read("prefectures")),
-        "summary_year_ranges": summaries.summary_year_ranges(sales),
-    }
-    for name, df in others.items():
-        path = f"{store.warehouse}/summaries/{name}"
-        df.write.mode("overwrite").parquet(path)
-        out[name] = path
-    return out
+    if name == "summary_price_trends":
+        rows = summaries.summary_price_trends(sales)
+    elif name == "summary_ward_stats":
+        rows = summaries.summary_ward_stats(sales, store.read("municipalities"))
+    elif name == "summary_filter_options":
+        rows = summaries.summary_filter_options(sales, store.read("prefectures"))
+    elif name == "summary_year_ranges":
+        rows = summaries.summary_year_ranges(sales)
+    else:
+        raise ValueError(f"unknown summary {name!r}")
+    return store.write_version(name, rows)
+
+
+def write_summaries(store: TableStore) -> dict[str, str]:
+    """Recompute the four summary tables into the store's warehouse; returns their folders."""
+    return {name: write_summary(store, name) for name in SUMMARY_TABLES}
+
+
+def _stored_summary(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(write_summary(open_store(spark, base_dir, name), name))
+
+
+def summary_price_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the trend summary and read it back."""
+    return _stored_summary(spark, base_dir, "summary_price_trends")
+
+
+def summary_ward_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the ward summary and read it back."""
+    return _stored_summary(spark, base_dir, "summary_ward_stats")
+
+
+def summary_filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the filter choices and read them back."""
+    return _stored_summary(spark, base_dir, "summary_filter_options")
+
+
+def summary_year_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the year ranges and read them back."""
+    return _stored_summary(spark, base_dir, "summary_year_ranges")
+
+
+def validate_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the feed records that the sales table cannot hold to quarantine, and list them."""
+    store = open_store(spark, base_dir, "validate_records")
+    _, rejected = ingest.split_valid(analyses.checked_feed(spark, base_dir))
+    return spark.read.parquet(store.write_keyed("quarantine", "feed", rejected)).select("response_id", "record_pos", "reasons")
 
 
 def refresh_summaries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -188,11 +188,15 @@ class TableStore:
         return target
 
     def write_version(self, name: str, rows: DataFrame) -> str:
-        """Commit ``rows`` as the next full version of ``name``; returns the folder written."""
+        """Commit ``rows`` as the next full version of ``name``; returns the folder written.
+
+        Tables without a fixed schema, such as summaries, keep the columns of ``rows``.
+        """
         parent = f"{self._table_dir(name)}/versions"
         numbers = [int(m.group(1)) for c in self._fs.children(parent) if (m := re.fullmatch(r"v(\d+)", c))]
         target = f"{parent}/v{(max(numbers) + 1) if numbers else 1:06d}"
-        rows.select(*TABLES[name].fieldNames()).write.mode("overwrite").parquet(target)
+        columns = TABLES[name].fieldNames() if name in TABLES else rows.columns
+        rows.select(*columns).write.mode("errorifexists").parquet(target)
         return target
 
     def write_keyed(self, area: str, key: str, rows: DataFrame) -> str:

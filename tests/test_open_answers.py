@@ -63,11 +63,11 @@ def test_refreshed_summaries_round_trip(spark, data_root):
     store = open_store(spark, base, "test_summaries")
     folders = maintenance.write_summaries(store)
     for name, path in folders.items():
-        query = getattr(analyses, name)(spark, base)
+        query = getattr(maintenance, name)(spark, base)
         written = spark.read.parquet(path).select(*query.columns)
         assert written.exceptAll(query).count() == 0 and query.exceptAll(written).count() == 0, name
     again = maintenance.write_summaries(store)
-    assert spark.read.parquet(again["summary_price_trends"]).count() == analyses.summary_price_trends(spark, base).count()
+    assert spark.read.parquet(again["summary_price_trends"]).count() == maintenance.summary_price_trends(spark, base).count()
 
 
 def test_csv_export_round_trips_each_listing(spark, data_root):

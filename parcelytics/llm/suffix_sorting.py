@@ -73,7 +73,10 @@ def lowest_between(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> n
 
 
 def sorted_suffixes(text: np.ndarray, depth: int, held: int = HELD) -> Iterator[Entries]:
-    """Positions in descending order of their suffixes, each with the bytes (up to ``depth``) it shares with the one before."""
+    """Positions in descending order of their suffixes, each with the bytes (up to ``depth``) it shares with the one before.
+
+    The text ends with :data:`BETWEEN`; suffixes that hold it in their first ``depth`` bytes may tie.
+    """
     n = len(text)
     edges = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
     lengths = np.diff(np.append(edges, n))
@@ -163,9 +166,9 @@ def equal_prefixes(texts: list[bytes], owners: np.ndarray, depth: int, held: int
     Returns those owners, text after text, and where each text's begin.
     """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    joined = np.frombuffer(BETWEEN.join(texts), np.uint8)
+    joined = np.frombuffer(BETWEEN.join([*texts, b""]), np.uint8)
     begins = np.concatenate([[0], np.cumsum(sizes + 1)])
-    owner = np.repeat(owners, sizes + 1)[:len(joined)]
+    owner = np.repeat(owners, sizes + 1)
     lowest = np.empty(len(joined), np.int64)
     waiting: list[np.ndarray] = []
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelytics.llm.shared import read, stored
 
-PAGE = 512
+PAGE = 2048
 FANOUT = 16
 #: Vectors in a tree and queries that search it together: what one task holds.
 TREE_ROWS = 16384
@@ -36,29 +36,30 @@ class Node:
     pivot: np.ndarray
     to_pivot: np.ndarray
     radius: float
-    rows: np.ndarray | None = None
+    vectors: np.ndarray | None = None
+    ids: np.ndarray | None = None
     children: list[Node] | None = None
     pivots: np.ndarray | None = None
     radii: np.ndarray | None = None
 
 
-def build(points: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> Node:
-    """An M-tree over ``points[rows]``."""
+def build(points: np.ndarray, ids: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> Node:
+    """An M-tree over ``points[rows]``, whose last coordinate is the extra one."""
     pivot = points[rows[0]]
     to_pivot = np.linalg.norm(points[rows] - pivot, axis=1)
     radius = float(to_pivot.max())
     if len(rows) <= PAGE:
-        return Node(pivot, to_pivot, radius, rows=rows)
+        return Node(pivot, to_pivot, radius, vectors=np.ascontiguousarray(points[rows, :-1]), ids=ids[rows])
     centres = points[random.choice(rows, FANOUT, replace=False)]
     nearest = ((centres ** 2).sum(1) - 2 * points[rows] @ centres.T).argmin(1)
     if np.bincount(nearest).max() > 0.9 * len(rows):  # many equal vectors: any split will do
         nearest = np.arange(len(rows)) % FANOUT
-    children = [build(points, rows[nearest == c], random) for c in np.unique(nearest)]
+    children = [build(points, ids, rows[nearest == c], random) for c in np.unique(nearest)]
     pivots = np.stack([c.pivot for c in children])
     return Node(pivot, np.linalg.norm(pivots - pivot, axis=1), radius, children=children, pivots=pivots, radii=np.array([c.radius for c in children]))
 
 
-def search(root: Node, vectors: np.ndarray, ids: np.ndarray, longest: float, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+def search(root: Node, longest: float, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids and scores of the ``k`` best vectors of a tree, without the query's own; ties go to smaller ids."""
     squared = float(query @ query) + longest
     point = np.append(query, 0.0)
@@ -71,14 +72,14 @@ def search(root: Node, vectors: np.ndarray, ids: np.ndarray, longest: float, que
             break
         gaps = np.abs(distance - node.to_pivot) * (1 - SLACK) - SLACK * (distance + 1)
         if node.children is None:
-            rows = node.rows[gaps <= worst]
-            new = vectors[rows] @ query
-            if len(scores) == k:
-                near = new >= scores[-1]
-                rows, new = rows[near], new[near]
-            if len(rows):
-                rows, new = rows[ids[rows] != own], new[ids[rows] != own]
-                found, scores = np.append(found, ids[rows]), np.append(scores, new)
+            vectors, ids = node.vectors, node.ids
+            near = np.flatnonzero(gaps <= worst)
+            if len(near) < len(ids) // 4:  # copying more rows than that costs more than multiplying all
+                vectors, ids = vectors[near], ids[near]
+            new = vectors @ query
+            better = np.flatnonzero((new >= (scores[-1] if len(scores) == k else -np.inf)) & (ids != own))
+            if len(better):
+                found, scores = np.append(found, ids[better]), np.append(scores, new[better])
                 best = np.lexsort((found, -scores))[:k]
                 found, scores = found[best], scores[best]
                 if len(scores) == k:
@@ -100,9 +101,9 @@ def search_block(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.Dat
         points, ids = np.stack(vectors["vector"].to_numpy()).astype(float), vectors["id"].to_numpy()
         squares = (points ** 2).sum(1)
         longest = float(squares.max())
-        root = build(np.column_stack([points, np.sqrt(longest - squares)]), np.arange(len(ids)), np.random.default_rng(0))
+        root = build(np.column_stack([points, np.sqrt(longest - squares)]), ids, np.arange(len(ids)), np.random.default_rng(0))
         for own, query in zip(queries["id"], queries["vector"], strict=True):
-            found, scores = search(root, points, ids, longest, np.asarray(query, float), own, k)
+            found, scores = search(root, longest, np.asarray(query, float), own, k)
             out.append(pd.DataFrame({"query_id": own, "vec_id": found, "score": scores.astype(np.int64)}))
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
 

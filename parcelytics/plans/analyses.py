@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelytics.functions.lookups import COHORT_SIZE_LABELS
 from parcelytics.operators import (
     cohorts,
     currency,
@@ -380,3 +381,28 @@ def price_trends_yearly_converted(spark: SparkSession, base_dir: str) -> DataFra
 def rejection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     checked = ingest.validation_reasons(_typed_feed(spark, base_dir), tables(spark, base_dir).prefectures)
     return ingest.rejection_summary(checked)
+
+
+# The dashboard's filters as a user sets them for a cohort chart of newer concrete condominiums.
+COHORT_CHART = filters.SaleFilter(
+    municipalities=(), structures=("RC", "SRC"), year_range=(2010, 2025), building_year_range=(1975, 2025),
+    price_range=(5, 300), price_m2_range=(10, 400), area_range=(20, 150),
+)
+
+
+def cohort_trends_converted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size cohorts of a filtered selection, only the chosen bands, in US dollars per tsubo."""
+    t = tables(spark, base_dir)
+    rows = cohorts.cohort_rows(t.transactions, "size", municipalities=(), years=(2010, 2025), more=COHORT_CHART, shown=COHORT_SIZE_LABELS[1:4])
+    return currency.cohort_trends_converted(cohorts.cohort_stats(rows), t.fx_rates)
+
+
+def district_trends_converted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """District trends in US dollars per tsubo."""
+    return currency.district_trends_converted(district_trends(spark, base_dir), tables(spark, base_dir).fx_rates)
+
+
+def quality_flags_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flags per issue code and month of creation, archived ones included."""
+    t = tables(spark, base_dir)
+    return quality.flags_history(t.data_quality_flags, t.archived_flags)

@@ -146,11 +146,21 @@ FX_RATES = _struct(
 
 FX_DAILY = _struct(("currency", S, False), ("day", DateType(), False), ("rate", DecimalType(12, 8), False))
 
+ARCHIVED_FLAGS = _struct(
+    ("id", L, False),
+    ("transaction_id", L, False),
+    ("issue_code", S, False),
+    ("reviewed", BooleanType(), True),
+    ("created_at", TimestampType(), True),
+    ("archived_at", TimestampType(), True),
+)
+
 TABLES: dict[str, StructType] = {
     "transactions": TRANSACTIONS,
     "feed_responses": FEED_RESPONSES,
     "feed_records": FEED_RECORDS,
     "data_quality_flags": DATA_QUALITY_FLAGS,
+    "archived_flags": ARCHIVED_FLAGS,
     "subjects": SUBJECTS,
     "prefectures": PREFECTURES,
     "municipalities": MUNICIPALITIES,

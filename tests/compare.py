@@ -13,7 +13,7 @@ import duckdb
 
 TABLES = (
     "transactions", "feed_responses", "feed_records", "data_quality_flags", "subjects", "prefectures",
-    "municipalities", "stations", "property_types", "fx_rates", "fx_daily",
+    "municipalities", "stations", "property_types", "fx_rates", "fx_daily", "archived_flags",
 )
 
 

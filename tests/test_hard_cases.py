@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from parcelytics.operators import cohorts, market, quality, valuation
+from parcelytics.operators import cohorts, currency, market, quality, valuation
 from parcelytics.operators.filters import SaleFilter
 from parcelytics.plans import loading
 from parcelytics.sources.schemas import TABLES
@@ -92,3 +92,14 @@ def test_a_subject_without_area_gets_no_verdict(spark):
     found = {r["subject_id"]: r for r in valuation.check_listing(subjects, comparables).collect()}
     assert (found[1]["diff_pct"], found[1]["verdict"], found[1]["price_class"]) == (None, None, None)
     assert found[2]["diff_pct"] == 0
+
+
+def test_converted_trends_carry_rates_and_district_totals(spark):
+    rates = rows(spark, "fx_rates", {"currency": "USD", "year": 2024, "quarter": 1, "rate": Decimal("0.01")}, {"currency": "USD", "year": 2024, "quarter": 2, "rate": Decimal("0.02")})
+    trends = spark.createDataFrame(
+        [("A", 2024, 1, 3, 100.0), ("A", 2023, 4, 5, 200.0), ("a", 2024, None, 4, 50.0)],
+        "district_name string, transaction_year int, transaction_quarter int, n long, median_price_m2 double")
+    found = [tuple(r) for r in currency.district_trends_converted(trends, rates, tsubo=False).collect()]
+    assert found == [("A", 2023, 4, 5, 4.0, "latest", 2.5, 8), ("A", 2024, 1, 3, 1.0, "quarter", 2.5, 8), ("a", 2024, None, 4, 1.0, "latest", 1.0, 4)]
+    stats = spark.createDataFrame([(2024, 1, "Small", 100.0, 300.0, 7)], "transaction_year int, transaction_quarter int, cohort string, median_price double, avg_price double, count long")
+    assert tuple(currency.cohort_trends_converted(stats, rates, tsubo=False).first()) == (2024, 1, "Small", 7, 1.0, 3.0, "quarter")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,11 +84,12 @@ class ByteLevelEncoder:
     not met for a long while are forgotten.
     """
 
-    def __init__(self, path: str, id_type: str):
+    def __init__(self, path: str, id_bytes: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.id_type = Tokenizer.from_file(path), id_type
+        self.tokenizer = Tokenizer.from_file(path)
+        self.code = "H" if id_bytes == 2 else "I"
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -108,7 +110,7 @@ class ByteLevelEncoder:
                 recent[piece] = recent[head] + recent[tail]
         elif new:
             for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                recent[piece] = np.array(found.ids, dtype=self.id_type).tobytes()
+                recent[piece] = array(self.code, found.ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         if len(self.recent) > MEMO_ENTRIES:
@@ -120,7 +122,7 @@ class ByteLevelEncoder:
         return b"".join(map(self.recent.__getitem__, pieces))
 
 
-_ENCODERS: dict[tuple[str, str], ByteLevelEncoder] = {}
+_ENCODERS: dict[tuple[str, int], ByteLevelEncoder] = {}
 
 
 def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int = 0) -> None:
@@ -136,7 +138,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int
     size = 2 if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = (tokenizer, f"<u{size}")
+        key = (tokenizer, size)
         encoder = _ENCODERS.get(key) or _ENCODERS.setdefault(key, ByteLevelEncoder(*key))
         end = end_id.to_bytes(size, "little")
         part, before_ids, before_docs = TaskContext.get().partitionId(), 0, 0

@@ -69,6 +69,52 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], extr
     return joined.drop(*[f"_jk{i}" for i in range(len(keys))], *[f"_je_{e}" for e in extra])
 
 
+def middle_buckets(buckets: DataFrame, keys: Sequence[str], totals: Mapping[str, Column] | None = None) -> DataFrame:
+    """The one or two value buckets of each group that hold its middle ranks.
+
+    ``buckets`` has one row per group and bucket ``_b`` with its count ``_bc``. The result carries
+    the rank at which a bucket starts, the group's size ``_n``, both middle ranks and ``totals``.
+    """
+    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = buckets.select(
+        *keys, "_b", "_bc", (F.sum("_bc").over(running) - F.col("_bc")).alias("_start"),
+        F.sum("_bc").over(Window.partitionBy(*keys)).alias("_n"), *[c.alias(name) for name, c in (totals or {}).items()],
+    ).withColumn("_rlo", F.expr("(_n - 1) div 2")).withColumn("_rhi", F.expr("_n div 2"))
+
+    def holds(rank: str) -> Column:
+        return (F.col(rank) >= F.col("_start")) & (F.col(rank) < F.col("_start") + F.col("_bc"))
+
+    return located.where(holds("_rlo") | holds("_rhi")).drop("_bc")
+
+
+def middle_values(values: DataFrame, keys: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
+    """Per group, its size ``_n`` and exact ``median``, from the counted values of its middle buckets.
+
+    ``values`` has the columns of :func:`middle_buckets` beside each value ``_v`` and its count
+    ``_c``; a value may come in several rows.
+    """
+    grouped = values.groupBy(*keys).agg(
+        F.collect_list(F.struct("_v", "_c")).alias("_vals"),
+        F.min("_start").alias("_from"),
+        *[F.max(c).alias(c) for c in ("_n", "_rlo", "_rhi", *totals)],
+    )
+    walk = F.aggregate(
+        F.array_sort("_vals"),
+        F.struct(
+            F.col("_from").alias("cum"),
+            F.lit(None).cast("long").alias("lo"),
+            F.lit(None).cast("long").alias("hi"),
+        ),
+        lambda acc, x: F.struct(
+            (acc["cum"] + x["_c"]).alias("cum"),
+            F.when(acc["lo"].isNull() & (F.col("_rlo") < acc["cum"] + x["_c"]), x["_v"]).otherwise(acc["lo"]).alias("lo"),
+            F.when(acc["hi"].isNull() & (F.col("_rhi") < acc["cum"] + x["_c"]), x["_v"]).otherwise(acc["hi"]).alias("hi"),
+        ),
+    )
+    walked = grouped.withColumn("_walk", walk)
+    return walked.withColumn("median", (F.col("_walk.lo").cast("double") + F.col("_walk.hi").cast("double")) / 2.0)
+
+
 def group_stats(
     df: DataFrame,
     keys: Sequence[str],
@@ -77,17 +123,29 @@ def group_stats(
     extra_means: Mapping[str, Column | str] | None = None,
     method: str | None = None,
     bucket_bits: int = DEFAULT_BUCKET_BITS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group of ``keys`` (NULL keys form groups): ``n``, ``mean``, ``median`` of ``value``.
 
     Rows whose ``value`` is NULL are ignored; ``value`` must be integral. ``extra_means`` maps
     output names to columns whose mean over non-NULL values is also returned (as a double).
-    ``mean`` and ``median`` are doubles; round them with the helpers above.
+    ``mean`` and ``median`` are doubles; round them with the helpers above. ``weight`` names a
+    column that says how often a row counts; a negative one takes equal rows back out. It cannot
+    be combined with ``extra_means``.
     """
+    if weight and extra_means:
+        raise ValueError("weight cannot be combined with extra_means")
     keys = list(keys)
     method = method or median_method(df)
     extras = {name: (F.col(c) if isinstance(c, str) else c) for name, c in (extra_means or {}).items()}
     rows = df.where(F.col(value).isNotNull())
+    if method == "percentile" and weight:
+        counted = rows.groupBy(*keys, F.col(value).alias("_v")).agg(F.sum(weight).alias("_c")).where("_c > 0")
+        return counted.groupBy(*keys).agg(
+            F.sum("_c").alias("n"),
+            (F.sum(F.col("_v").cast(SUM_TYPE) * F.col("_c")).cast("double") / F.sum("_c")).alias("mean"),
+            F.percentile("_v", F.lit(0.5), F.col("_c")).alias("median"),
+        )
     if method == "percentile":
         aggs = [
             F.count(F.lit(1)).alias("n"),
@@ -99,10 +157,12 @@ def group_stats(
         raise ValueError(f"unknown median method {method!r}")
 
     dec = SUM_TYPE
-    hist_aggs = [F.count(F.lit(1)).alias("_c")]
+    hist_aggs = [(F.sum(weight) if weight else F.count(F.lit(1))).alias("_c")]
     for i, c in enumerate(extras.values()):
         hist_aggs += [F.sum(c.cast(dec)).alias(f"_xs{i}"), F.count(c).alias(f"_xc{i}")]
     hist = rows.groupBy(*keys, F.col(value).cast("long").alias("_v")).agg(*hist_aggs)
+    if weight:
+        hist = hist.where("_c > 0")
     hist = hist.withColumn("_b", F.shiftright("_v", bucket_bits))
     extra_cols = [f"_x{k}{i}" for i in range(len(extras)) for k in ("s", "c")]
 
@@ -111,15 +171,8 @@ def group_stats(
     bucket_aggs += [F.sum(c).alias(f"_b{c[1:]}") for c in extra_cols]
     slim = hist.groupBy(*keys, "_b").agg(*bucket_aggs)
     whole = Window.partitionBy(*keys)
-    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = [F.sum("_bc").over(whole).alias("_n"), F.sum("_bs").over(whole).alias("_s")]
-    totals += [F.sum(f"_b{c[1:]}").over(whole).alias(f"_t{c[1:]}") for c in extra_cols]
-    located = slim.select(*keys, "_b", "_bc", (F.sum("_bc").over(running) - F.col("_bc")).alias("_start"), *totals)
-    located = located.withColumn("_rlo", F.expr("(_n - 1) div 2")).withColumn("_rhi", F.expr("_n div 2"))
-    end = F.col("_start") + F.col("_bc")
-    has_lo = (F.col("_rlo") >= F.col("_start")) & (F.col("_rlo") < end)
-    has_hi = (F.col("_rhi") >= F.col("_start")) & (F.col("_rhi") < end)
-    targets = located.where(has_lo | has_hi).drop("_bc")
+    totals = {"_s": F.sum("_bs").over(whole)} | {f"_t{c[1:]}": F.sum(f"_b{c[1:]}").over(whole) for c in extra_cols}
+    targets = middle_buckets(slim, keys, totals)
 
     # Value branch: the histogram rows of just the target buckets (at most two per group, so at
     # most 2 * 2**bucket_bits values), collected per group and walked in value order. Carrying
@@ -129,32 +182,12 @@ def group_stats(
     fine = _null_safe_join(
         hist.select(*keys, "_b", "_v", "_c", *extra_cols), targets, [*keys, "_b"], []
     )
-    carried = [F.max(c).alias(c) for c in ("_n", "_s", "_rlo", "_rhi")]
-    carried += [F.max(f"_t{c[1:]}").alias(f"_t{c[1:]}") for c in extra_cols]
-    grouped = fine.groupBy(*keys).agg(
-        F.collect_list(F.struct("_v", "_c", *extra_cols)).alias("_vals"),
-        F.min("_start").alias("_from"),
-        *carried,
-    )
-    walk = F.aggregate(
-        F.array_sort(F.transform("_vals", lambda x: F.struct(x["_v"].alias("v"), x["_c"].alias("c")))),
-        F.struct(
-            F.col("_from").alias("cum"),
-            F.lit(None).cast("long").alias("lo"),
-            F.lit(None).cast("long").alias("hi"),
-        ),
-        lambda acc, x: F.struct(
-            (acc["cum"] + x["c"]).alias("cum"),
-            F.when(acc["lo"].isNull() & (F.col("_rlo") < acc["cum"] + x["c"]), x["v"]).otherwise(acc["lo"]).alias("lo"),
-            F.when(acc["hi"].isNull() & (F.col("_rhi") < acc["cum"] + x["c"]), x["v"]).otherwise(acc["hi"]).alias("hi"),
-        ),
-    )
-    picked = grouped.withColumn("_walk", walk).withColumn("_lo", F.col("_walk.lo")).withColumn("_hi", F.col("_walk.hi"))
+    picked = middle_values(fine, keys, list(totals))
     out = [
         *keys,
         F.col("_n").cast("long").alias("n"),
         (F.col("_s").cast("double") / F.col("_n")).alias("mean"),
-        ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2.0).alias("median"),
+        "median",
     ]
     for i, name in enumerate(extras):
         out.append(

@@ -98,6 +98,21 @@ def critical_flags(flags: DataFrame) -> DataFrame:
     )
 
 
+def critical_sales(sales: DataFrame, flags: DataFrame) -> DataFrame:
+    """The stored sales behind critical flags: a small part of all sales."""
+    return sales.join(critical_flags(flags), "id", "left_semi")
+
+
+def less_critical(sales: DataFrame, critical: DataFrame, condition: Column) -> DataFrame:
+    """Sales meeting ``condition``, to be counted by ``weight``, without those in ``critical``.
+
+    Every selected sale weighs 1, and the same sale in ``critical`` takes it back with -1. Sums of
+    ``weight`` are then exact, and the sales need not be shuffled by id to find the flagged ones.
+    """
+    return sales.where(condition).withColumn("weight", F.lit(1)).unionByName(
+        critical.where(condition).withColumn("weight", F.lit(-1)))
+
+
 def apply_quality(sales: DataFrame, flags: DataFrame, mode: str = "exclude_critical") -> DataFrame:
     """Quality mode over stored flags: drop critical (default), keep only flagged, or all.
 

@@ -1,8 +1,9 @@
 """Market insights: fixed analyses of premiums, discounts, seasonality and regional trends.
 
-Each one selects sales, drops those with a stored critical flag, labels a segment and takes
-exact medians per segment through :func:`group_stats`. Follow-up steps (baselines, year-on-
-year change, top-k) run over the small aggregated result, never over raw sales.
+Each one selects sales, takes those with a stored critical flag out of the counts, labels a
+segment and takes exact medians per segment through :func:`group_stats`. ``critical`` holds the
+sales behind critical flags, as :func:`filters.critical_sales` finds them. Follow-up steps
+(baselines, year-on-year change, top-k) run over the small aggregated result, never over raw sales.
 """
 
 from __future__ import annotations
@@ -36,19 +37,19 @@ from parcelytics.functions.lookups import (
     SAPPORO_PREFECTURE,
 )
 from parcelytics.functions.stats import group_stats, round_half_even
-from parcelytics.operators.filters import apply_quality, valid_price
+from parcelytics.operators.filters import less_critical, valid_price
 
 
 def insight_rows(
     sales: DataFrame,
-    flags: DataFrame,
+    critical: DataFrame,
     cond: Column | None = None,
     *,
     cap: bool = True,
     prefecture: str | None = None,
     municipalities: Sequence[str] = (),
 ) -> DataFrame:
-    """Sales meeting ``cond`` with a valid price and no stored critical flag."""
+    """Sales meeting ``cond`` with a valid price, weighted so that critical ones cancel out."""
     c = valid_price(cap=cap)
     if cond is not None:
         c = c & cond
@@ -56,22 +57,22 @@ def insight_rows(
         c = c & (F.col("prefecture_code") == prefecture)
         if municipalities:
             c = c & F.col("municipality_code").isin(list(municipalities))
-    return apply_quality(sales.where(c), flags, "exclude_critical")
+    return less_critical(sales, critical, c)
 
 
 def median_table(rows: DataFrame, keys: Sequence[str], min_count: int) -> DataFrame:
     """Per group with at least ``min_count`` sales: ``n`` and the median rounded to an integer."""
-    st = group_stats(rows, keys).where(F.col("n") >= min_count)
+    st = group_stats(rows, keys, weight="weight" if "weight" in rows.columns else None).where(F.col("n") >= min_count)
     return st.select(*keys, "n", round_half_even("median").alias("median_price"))
 
 
 def renovation_premium(
-    sales: DataFrame, flags: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
+    sales: DataFrame, critical: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
     min_count: int = 50,
 ) -> DataFrame:
     """Condominium median per m² by renovation status and five-year age bucket."""
     rows = insight_rows(
-        sales, flags,
+        sales, critical,
         (F.col("property_type_raw") == CONDO)
         & F.col("renovation").isin("Done", "Not yet")
         & F.col("building_age").between(0, 55),
@@ -81,29 +82,30 @@ def renovation_premium(
 
 
 def volume_price_history(
-    sales: DataFrame, flags: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
+    sales: DataFrame, critical: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
     since: int = 2010,
 ) -> DataFrame:
     """Per year: condominium count and median per m²; years with only other types stay."""
     rows = insight_rows(
-        sales, flags, F.col("transaction_year") >= since, prefecture=prefecture, municipalities=municipalities
+        sales, critical, F.col("transaction_year") >= since, prefecture=prefecture, municipalities=municipalities
     )
+    is_condo = F.col("property_type_raw") == CONDO
     years = rows.groupBy("transaction_year").agg(
-        F.count_if(F.col("property_type_raw") == CONDO).alias("condo_count")
-    )
-    condo = group_stats(rows.where(F.col("property_type_raw") == CONDO), ["transaction_year"]).select(
+        F.sum(F.when(is_condo, F.col("weight")).otherwise(0)).alias("condo_count"), F.sum("weight").alias("_all")
+    ).where("_all > 0").drop("_all")
+    condo = group_stats(rows.where(is_condo), ["transaction_year"], weight="weight").select(
         "transaction_year", round_half_even("median").alias("median_price")
     )
     return years.join(condo, "transaction_year", "left").orderBy("transaction_year")
 
 
 def depreciation_curve(
-    sales: DataFrame, flags: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
+    sales: DataFrame, critical: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
     since: int = 2022, min_count: int = 20,
 ) -> DataFrame:
     """Condominium median per m² for each building age 0..55."""
     rows = insight_rows(
-        sales, flags,
+        sales, critical,
         (F.col("property_type_raw") == CONDO)
         & (F.col("transaction_year") >= since)
         & F.col("building_age").between(0, 55),
@@ -113,12 +115,12 @@ def depreciation_curve(
 
 
 def structure_premium(
-    sales: DataFrame, flags: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
+    sales: DataFrame, critical: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
     since: int = 2010, min_count: int = 30,
 ) -> DataFrame:
     """Land-and-building median per m² per year and structure group (RC and SRC merged)."""
     rows = insight_rows(
-        sales, flags,
+        sales, critical,
         (F.col("property_type_raw") == LAND_BUILDING)
         & F.col("structure").isin("W", "RC", "SRC", "S", "LS")
         & (F.col("transaction_year") >= since),
@@ -131,9 +133,9 @@ def structure_premium(
     )
 
 
-def seasonality(sales: DataFrame, flags: DataFrame, since: int = 2015) -> DataFrame:
+def seasonality(sales: DataFrame, critical: DataFrame, since: int = 2015) -> DataFrame:
     """Per sale quarter: median per m², count, and deviation from the year's mean of quarterly medians."""
-    rows = insight_rows(sales, flags, F.col("transaction_year") >= since)
+    rows = insight_rows(sales, critical, F.col("transaction_year") >= since)
     q = median_table(rows, ["transaction_year", "transaction_quarter"], 1)
     baseline = F.avg("median_price").over(Window.partitionBy("transaction_year"))
     return (
@@ -161,24 +163,24 @@ def deal_type(remarks: Column | str = "remarks") -> Column:
 
 
 def deal_type_discount(
-    sales: DataFrame, flags: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
+    sales: DataFrame, critical: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
     min_count: int = 50,
 ) -> DataFrame:
     """Median per m² by deal type read from remarks, for condominiums and land with building."""
     rows = insight_rows(
-        sales, flags, F.col("property_type_raw").isin(CONDO, LAND_BUILDING),
+        sales, critical, F.col("property_type_raw").isin(CONDO, LAND_BUILDING),
         prefecture=prefecture, municipalities=municipalities,
     ).withColumn("deal_type", deal_type())
     return median_table(rows, ["deal_type", "property_type_raw"], min_count).orderBy("deal_type", "property_type_raw")
 
 
 def land_shape_prices(
-    sales: DataFrame, flags: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
+    sales: DataFrame, critical: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
     since: int = 2020, min_count: int = 100,
 ) -> DataFrame:
     """Land median per m² by plot shape, dearest first."""
     rows = insight_rows(
-        sales, flags,
+        sales, critical,
         (F.col("property_type_raw") == LAND)
         & F.col("land_shape").isNotNull() & (F.col("land_shape") != "")
         & (F.col("transaction_year") >= since),
@@ -190,12 +192,12 @@ def land_shape_prices(
 
 
 def road_width_prices(
-    sales: DataFrame, flags: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
+    sales: DataFrame, critical: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
     since: int = 2020, min_count: int = 100,
 ) -> DataFrame:
     """Land median per m² by width band of the fronting road."""
     rows = insight_rows(
-        sales, flags,
+        sales, critical,
         (F.col("property_type_raw") == LAND) & F.col("road_width_m").isNotNull() & (F.col("transaction_year") >= since),
         prefecture=prefecture, municipalities=municipalities,
     ).withColumn("road_band", band("road_width_m", ROAD_WIDTH_CUTS, ROAD_WIDTH_LABELS))
@@ -203,12 +205,12 @@ def road_width_prices(
 
 
 def zoning_density_prices(
-    sales: DataFrame, flags: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
+    sales: DataFrame, critical: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
     since: int = 2020, min_count: int = 100,
 ) -> DataFrame:
     """Land median per m² by floor-area-ratio band (upper edge included)."""
     rows = insight_rows(
-        sales, flags,
+        sales, critical,
         (F.col("property_type_raw") == LAND)
         & F.col("floor_area_ratio").isNotNull()
         & (F.col("transaction_year") >= since),
@@ -218,7 +220,7 @@ def zoning_density_prices(
 
 
 def top_ward_trends(
-    sales: DataFrame, flags: DataFrame, municipalities: DataFrame, since: int = 2010, min_count: int = 20,
+    sales: DataFrame, critical: DataFrame, municipalities: DataFrame, since: int = 2010, min_count: int = 20,
     top: int = 10,
 ) -> DataFrame:
     """Capital-ward condominium medians per year, full history of the dearest wards of the newest year."""
@@ -228,40 +230,39 @@ def top_ward_trends(
         )
     )
     rows = insight_rows(
-        sales, flags,
+        sales, critical,
         (F.col("prefecture_code") == CAPITAL_PREFECTURE)
         & (F.col("property_type_raw") == CONDO)
         & (F.col("transaction_year") >= since),
     ).join(wards, "municipality_code", "inner")
     groups = median_table(rows, ["transaction_year", "ward"], min_count)
-    newest = groups.agg(F.max("transaction_year").alias("transaction_year"))
-    leaders = (
-        groups.join(F.broadcast(newest), "transaction_year", "left_semi")
-        .orderBy(F.desc("median_price"), "ward")
-        .limit(top)
-        .select("ward")
-    )
+    # At most one row for each ward and year reaches these windows.
+    newest = F.max("transaction_year").over(Window.partitionBy())
+    place = F.row_number().over(Window.partitionBy("transaction_year").orderBy(F.desc("median_price"), "ward"))
+    leads = F.max((F.col("transaction_year") == F.col("_newest")) & (F.col("_place") <= top)).over(Window.partitionBy("ward"))
     return (
-        groups.join(F.broadcast(leaders), "ward", "left_semi")
+        groups.withColumn("_newest", newest).withColumn("_place", place).withColumn("_leads", leads)
+        .where("_leads")
         .select("transaction_year", "ward", "median_price", "n")
         .orderBy("ward", "transaction_year")
     )
 
 
 def price_bracket_shares(
-    sales: DataFrame, flags: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
+    sales: DataFrame, critical: DataFrame, prefecture: str | None = None, municipalities: Sequence[str] = (),
     since: int = 2010,
 ) -> DataFrame:
     """Per year: count and percent share of sales in each total-price bracket, long form."""
     rows = insight_rows(
-        sales, flags,
+        sales, critical,
         F.col("trade_price").isNotNull() & (F.col("transaction_year") >= since),
         prefecture=prefecture, municipalities=municipalities,
     ).withColumn("bracket", band("trade_price", PRICE_BRACKET_CUTS, PRICE_BRACKET_LABELS))
     wide = rows.groupBy("transaction_year").agg(
-        F.count(F.lit(1)).alias("_total"),
-        *[F.count_if(F.col("bracket") == lbl).alias(f"_b{i}") for i, lbl in enumerate(PRICE_BRACKET_LABELS)],
-    )
+        F.sum("weight").alias("_total"),
+        *[F.sum(F.when(F.col("bracket") == lbl, F.col("weight")).otherwise(0)).alias(f"_b{i}")
+          for i, lbl in enumerate(PRICE_BRACKET_LABELS)],
+    ).where("_total > 0")
     long = wide.select(
         "transaction_year",
         "_total",
@@ -280,7 +281,7 @@ def price_bracket_shares(
 
 
 def regional_yoy(
-    sales: DataFrame, flags: DataFrame, prefectures: DataFrame, years: tuple[int, int] = (2016, 2024),
+    sales: DataFrame, critical: DataFrame, prefectures: DataFrame, years: tuple[int, int] = (2016, 2024),
     min_count: int = 30, group_col: str = "prefecture",
 ) -> DataFrame:
     """Per prefecture and year: median per m² and percent change on the year before.
@@ -288,7 +289,7 @@ def regional_yoy(
     The change is NULL unless the previous year's row exists (gaps are not bridged).
     """
     names = F.broadcast(prefectures.select(F.col("code").alias("prefecture_code"), F.col("name_en").alias("prefecture")))
-    rows = insight_rows(sales, flags, F.col("transaction_year").between(*years), cap=False).join(
+    rows = insight_rows(sales, critical, F.col("transaction_year").between(*years), cap=False).join(
         names, "prefecture_code", "inner"
     )
     st = median_table(rows.withColumnRenamed("transaction_year", "year"), [group_col, "year"], min_count)
@@ -353,16 +354,16 @@ def city(code: Column | str = "municipality_code") -> Column:
     return expr.when(sapporo, F.lit("Sapporo"))
 
 
-def city_comparison(sales: DataFrame, flags: DataFrame, min_count: int = 20) -> DataFrame:
+def city_comparison(sales: DataFrame, critical: DataFrame, min_count: int = 20) -> DataFrame:
     """Condominium median per m² per year of six major cities."""
-    rows = insight_rows(sales, flags, F.col("property_type_raw") == CONDO, cap=False).withColumn("city", city())
+    rows = insight_rows(sales, critical, F.col("property_type_raw") == CONDO, cap=False).withColumn("city", city())
     rows = rows.where(F.col("city").isNotNull()).withColumnRenamed("transaction_year", "year")
     return median_table(rows, ["city", "year"], min_count).select("city", "year", "median_price").orderBy("city", "year")
 
 
-def capital_premium(sales: DataFrame, flags: DataFrame, min_count: int = 100) -> DataFrame:
+def capital_premium(sales: DataFrame, critical: DataFrame, min_count: int = 100) -> DataFrame:
     """Per year: capital and rest-of-country medians per m² and their ratio."""
-    rows = insight_rows(sales, flags, cap=False).withColumn(
+    rows = insight_rows(sales, critical, cap=False).withColumn(
         "segment",
         F.when(F.col("prefecture_code") == CAPITAL_PREFECTURE, F.lit(CAPITAL_SEGMENT)).otherwise(F.lit(REST_SEGMENT)),
     )
@@ -377,24 +378,24 @@ def capital_premium(sales: DataFrame, flags: DataFrame, min_count: int = 100) ->
 
 
 def property_type_trends(
-    sales: DataFrame, flags: DataFrame, prefecture: str = "13", municipalities: Sequence[str] = (),
+    sales: DataFrame, critical: DataFrame, prefecture: str = "13", municipalities: Sequence[str] = (),
     years: tuple[int, int] = (2016, 2024), min_count: int = 10, min_years: int = 3, min_types: int = 2,
 ) -> DataFrame:
     """Yearly medians of the four main types; a type needs ``min_years`` years, the chart ``min_types`` types."""
     cond = F.col("property_type_raw").isin(*MAIN_TYPES) & F.col("transaction_year").between(*years)
     if municipalities:
         cond = cond & F.col("municipality_code").isin(list(municipalities))
-    rows = insight_rows(sales, flags, cond & (F.col("prefecture_code") == prefecture), cap=False)
+    rows = insight_rows(sales, critical, cond & (F.col("prefecture_code") == prefecture), cap=False)
     st = median_table(
-        rows.select(F.col("property_type_raw").alias("property_type"), F.col("transaction_year").alias("year"), "unit_price"),
+        rows.select(F.col("property_type_raw").alias("property_type"), F.col("transaction_year").alias("year"), "unit_price", "weight"),
         ["property_type", "year"], min_count,
     )
     kept = st.withColumn("_years", F.count(F.lit(1)).over(Window.partitionBy("property_type"))).where(
         F.col("_years") >= min_years
     )
-    types = kept.agg(F.count_distinct("property_type")).scalar()
+    types = F.size(F.collect_set("property_type").over(Window.partitionBy()))
     return (
-        kept.where(types >= min_types)
+        kept.withColumn("_types", types).where(F.col("_types") >= min_types)
         .select("property_type", "year", "median_price")
         .orderBy("property_type", "year")
     )

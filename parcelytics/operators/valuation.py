@@ -17,7 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelytics.functions.lookups import CONDO, VERDICT_CUTS, VERDICT_LABELS
-from parcelytics.functions.stats import exact_median, group_stats, round_half_even
+from parcelytics.functions.stats import (
+    DEFAULT_BUCKET_BITS,
+    exact_median,
+    middle_buckets,
+    middle_values,
+    round_half_even,
+)
 from parcelytics.operators.filters import valid_price
 from parcelytics.operators.market import equal_width_bins
 
@@ -58,6 +64,29 @@ def _profile_key(cols) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in cols]))
 
 
+def _comparable(end_year: int) -> Column:
+    """Whether a sale is comparable to a profile that shares its municipality, type and area bucket."""
+    subject_age = F.lit(end_year) - F.col("s_building_year")
+    sale_age = F.col("transaction_year") - F.col("building_year")
+    age_ok = F.col("s_building_year").isNull() | (
+        F.col("building_year").isNotNull()
+        & sale_age.between(F.greatest(F.lit(0), subject_age - 10), subject_age + 10)
+    )
+    plan_ok = ~_given(F.col("s_floor_plan")) | (F.col("floor_plan") == F.col("s_floor_plan"))
+    district_ok = ~_given(F.col("s_district")) | F.coalesce(
+        F.lower(F.col("district_name")).contains(F.lower(F.col("s_district"))), F.lit(False)
+    )
+    return in_area_band(F.col("area_m2"), F.col("s_area_m2")) & age_ok & plan_ok & district_ok
+
+
+def _same_market(sales: DataFrame, probes: DataFrame) -> Column:
+    return (
+        (sales["municipality_code"] == probes["s_municipality_code"])
+        & (sales["property_type_raw"] == probes["s_property_type_raw"])
+        & (sales["_ab"] == probes["s_ab"])
+    )
+
+
 def find_comparables(subjects: DataFrame, sales: DataFrame, end_year: int = 2025, limit: int = 100) -> DataFrame:
     """Per subject, its newest ``limit`` comparable sales with their rank and price per m².
 
@@ -65,10 +94,14 @@ def find_comparables(subjects: DataFrame, sales: DataFrame, end_year: int = 2025
     area within 0.7..1.3 times the subject's; if the subject gives a build year, an age at
     sale within ten years of the subject's age (floored at 0); if it gives a floor plan, the
     same plan; if it gives a district, a district name containing it (case ignored).
+
+    Counts of sales with equal attributes first tell in which quarter each profile reaches
+    ``limit``. Only sales from that quarter on are then joined, so a profile never meets more than
+    ``limit`` sales and those of one quarter, however many its market holds.
     """
     keyed = subjects.withColumn("_profile", _profile_key(PROFILE_COLUMNS))
     profiles = keyed.select("_profile", *[F.col(c).alias(f"s_{c}") for c in PROFILE_COLUMNS]).dropDuplicates(["_profile"])
-    probes = profiles.withColumn("_ab", F.explode(probe_buckets(F.col("s_area_m2"))))
+    probes = profiles.withColumn("s_ab", F.explode(probe_buckets(F.col("s_area_m2"))))
 
     cand = sales.where(
         valid_price()
@@ -80,25 +113,24 @@ def find_comparables(subjects: DataFrame, sales: DataFrame, end_year: int = 2025
         "id", "municipality_code", "property_type_raw", "area_m2", "transaction_year", "transaction_quarter",
         "building_year", "floor_plan", "district_name", "unit_price",
         area_bucket(F.col("area_m2")).alias("_ab"),
+        # Later quarters are larger; an unknown quarter comes before the first.
+        (F.col("transaction_year") * 5 + F.coalesce(F.col("transaction_quarter"), F.lit(0))).alias("_when"),
     )
-    pairs = cand.join(
-        probes,
-        (F.col("municipality_code") == F.col("s_municipality_code"))
-        & (F.col("property_type_raw") == F.col("s_property_type_raw"))
-        & (cand["_ab"] == probes["_ab"]),
-        "inner",
+    alike = cand.groupBy(*[c for c in cand.columns if c not in ("id", "unit_price", "transaction_quarter")]).agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    subject_age = F.lit(end_year) - F.col("s_building_year")
-    sale_age = F.col("transaction_year") - F.col("building_year")
-    age_ok = F.col("s_building_year").isNull() | (
-        F.col("building_year").isNotNull()
-        & sale_age.between(F.greatest(F.lit(0), subject_age - 10), subject_age + 10)
+    per_quarter = alike.join(probes, _same_market(alike, probes) & _comparable(end_year)).groupBy("_profile", "_when").agg(
+        F.sum("_n").alias("_n")
     )
-    plan_ok = ~_given(F.col("s_floor_plan")) | (F.col("floor_plan") == F.col("s_floor_plan"))
-    district_ok = ~_given(F.col("s_district")) | F.coalesce(
-        F.lower(F.col("district_name")).contains(F.lower(F.col("s_district"))), F.lit(False)
+    newer = Window.partitionBy("_profile").orderBy(F.desc("_when")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    since = (
+        per_quarter.withColumn("_newer", F.sum("_n").over(newer) - F.col("_n"))
+        .where(F.col("_newer") < limit)
+        .groupBy("_profile")
+        .agg(F.min("_when").alias("_since"))
     )
-    matched = pairs.where(in_area_band(F.col("area_m2"), F.col("s_area_m2")) & age_ok & plan_ok & district_ok)
+    wanted = probes.join(since, "_profile")
+    matched = cand.join(wanted, _same_market(cand, wanted) & (F.col("_when") >= F.col("_since")) & _comparable(end_year))
     order = Window.partitionBy("_profile").orderBy(
         F.desc("transaction_year"), F.desc_nulls_last("transaction_quarter"), F.asc("id")
     )
@@ -192,29 +224,48 @@ def comparables_histogram(comparables: DataFrame, bins: int = 20) -> DataFrame:
 def similar_property_index(subjects: DataFrame, sales: DataFrame, min_count: int = 5) -> DataFrame:
     """Per subject and sale year: median per m² of similar-size condominiums in its municipality.
 
-    Subjects sharing municipality and area are indexed once; medians use the skew-safe path
-    because one busy municipality can hold a large share of all sales.
+    Subjects sharing municipality and area are indexed once. Sales are counted by place, area, year
+    and price first. Coarse price buckets of these counts show where each median lies, and only the
+    prices in that bucket are joined, so the work for a subject does not grow with its market.
     """
     keyed = subjects.withColumn("_profile", _profile_key(("municipality_code", "area_m2")))
     profiles = keyed.select(
         "_profile", F.col("municipality_code").alias("s_municipality_code"), F.col("area_m2").alias("s_area_m2")
     ).dropDuplicates(["_profile"])
-    probes = profiles.withColumn("_ab", F.explode(probe_buckets(F.col("s_area_m2"))))
-    cand = sales.where(
-        (F.col("property_type_raw") == CONDO)
-        & valid_price()
-        & F.col("building_year").isNotNull()
-        & F.col("area_m2").isNotNull()
-        & F.col("municipality_code").isNotNull()
-    ).select("municipality_code", "area_m2", "transaction_year", "unit_price", area_bucket(F.col("area_m2")).alias("_ab"))
-    pairs = cand.join(
-        probes,
-        (F.col("municipality_code") == F.col("s_municipality_code")) & (cand["_ab"] == probes["_ab"]),
-        "inner",
-    ).where(in_area_band(F.col("area_m2"), F.col("s_area_m2")))
-    st = group_stats(pairs.select("_profile", "transaction_year", "unit_price"), ["_profile", "transaction_year"])
-    idx = st.where(F.col("n") >= min_count).select(
-        "_profile", "transaction_year", round_half_even("median").alias("median_price_m2"), F.col("n").alias("count")
+    probes = profiles.withColumn("s_ab", F.explode(probe_buckets(F.col("s_area_m2"))))
+    place = ["municipality_code", "_ab", "area_m2", "transaction_year"]
+    prices = (
+        sales.where(
+            (F.col("property_type_raw") == CONDO)
+            & valid_price()
+            & F.col("building_year").isNotNull()
+            & F.col("area_m2").isNotNull()
+            & F.col("municipality_code").isNotNull()
+        )
+        .withColumn("_ab", area_bucket(F.col("area_m2")))
+        .groupBy(*place, F.col("unit_price").cast("long").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_b", F.shiftright("_v", DEFAULT_BUCKET_BITS))
+    )
+
+    def similar(counts: DataFrame, to: DataFrame) -> Column:
+        return (
+            (counts["municipality_code"] == to["s_municipality_code"])
+            & (counts["_ab"] == to["s_ab"])
+            & in_area_band(F.col("area_m2"), F.col("s_area_m2"))
+        )
+
+    keys = ["_profile", "transaction_year"]
+    coarse = prices.groupBy(*place, "_b").agg(F.sum("_c").alias("_bc"))
+    buckets = coarse.join(probes, similar(coarse, probes)).groupBy(*keys, "_b").agg(F.sum("_bc").alias("_bc"))
+    middle = middle_buckets(buckets, keys).where(F.col("_n") >= min_count)
+    wanted = probes.join(middle.withColumnsRenamed({"transaction_year": "s_year", "_b": "s_b"}), "_profile")
+    values = prices.join(
+        wanted,
+        similar(prices, wanted) & prices["transaction_year"].eqNullSafe(wanted["s_year"]) & (prices["_b"] == wanted["s_b"]),
+    )
+    idx = middle_values(values, keys).select(
+        *keys, round_half_even("median").alias("median_price_m2"), F.col("_n").cast("long").alias("count")
     )
     return keyed.select("subject_id", "_profile").join(idx, "_profile", "inner").select(
         "subject_id", "transaction_year", "median_price_m2", "count"

@@ -24,7 +24,8 @@ from parcelytics.operators import (
     quality,
     valuation,
 )
-from parcelytics.sources.store import TableStore
+from parcelytics.sources.schemas import TABLES
+from parcelytics.sources.store import TableStore, new_run_dir
 
 
 class _Tables:
@@ -40,6 +41,23 @@ def tables(spark: SparkSession, base_dir: str) -> _Tables:
     return _Tables(spark, base_dir)
 
 
+_CRITICAL_SALES: dict[tuple, str] = {}
+
+
+def critical_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales behind critical flags, found once and read from storage by all later analyses.
+
+    They are stored in the session's shared folder, and anew after a change of the sales or flags.
+    """
+    store = TableStore(spark, base_dir)
+    key = (spark.sparkContext.applicationId, store.state("transactions", "data_quality_flags"))
+    if key not in _CRITICAL_SALES:
+        path = f"{new_run_dir(spark, 'critical_sales')}/critical_sales"
+        filters.critical_sales(store.read("transactions"), store.read("data_quality_flags")).write.parquet(path)
+        _CRITICAL_SALES[key] = path
+    return spark.read.schema(TABLES["transactions"]).parquet(_CRITICAL_SALES[key])
+
+
 # -- selection and headline numbers ---------------------------------------------------------------
 
 
@@ -235,8 +253,7 @@ def cohort_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _insight(fn):
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
-        t = tables(spark, base_dir)
-        return fn(t.transactions, t.data_quality_flags)
+        return fn(tables(spark, base_dir).transactions, critical_sales(spark, base_dir))
 
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__
@@ -260,12 +277,12 @@ property_type_trends = _insight(insights.property_type_trends)
 
 def top_ward_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     t = tables(spark, base_dir)
-    return insights.top_ward_trends(t.transactions, t.data_quality_flags, t.municipalities)
+    return insights.top_ward_trends(t.transactions, critical_sales(spark, base_dir), t.municipalities)
 
 
 def regional_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
     t = tables(spark, base_dir)
-    return insights.regional_yoy(t.transactions, t.data_quality_flags, t.prefectures)
+    return insights.regional_yoy(t.transactions, critical_sales(spark, base_dir), t.prefectures)
 
 
 # -- data quality -------------------------------------------------------------------------------------

@@ -72,6 +72,10 @@ class _Fs:
         p, fs = self._path(path)
         return bool(fs.exists(p))
 
+    def modified(self, path: str) -> int:
+        p, fs = self._path(path)
+        return fs.getFileStatus(p).getModificationTime()
+
     def children(self, path: str) -> list[str]:
         p, fs = self._path(path)
         if not fs.exists(p):
@@ -148,6 +152,10 @@ class TableStore:
         """Committed side outputs written with :meth:`write_keyed` under ``area``."""
         return self._committed(f"{self.warehouse}/{area}") if self.warehouse else []
 
+    def state(self, *names: str) -> tuple:
+        """What the named tables are made of now; differs once a job or a publisher changes one."""
+        return tuple((p, self._fs.modified(p)) for name in names for p in self.current_paths(name))
+
     # -- reads -------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         schema = TABLES[name]

@@ -34,6 +34,13 @@ def test_histogram_median_equals_percentile(spark, rows):
     assert a == b
 
 
+@pytest.mark.parametrize("method", ["histogram", "percentile"])
+def test_weights_take_rows_back_out(spark, method):
+    rows = [("a", 10, 1), ("a", 20, 1), ("a", 20, 1), ("a", 90, 1), ("a", 90, -1), ("b", 5, 1), ("b", 5, -1), (None, 7, 3), (None, 9, 1)]
+    stats = group_stats(spark.createDataFrame(rows, "k string, unit_price int, w int"), ["k"], method=method, weight="w")
+    assert {tuple(r) for r in stats.select("k", "n", "mean", "median").collect()} == {("a", 3, 50 / 3, 20.0), (None, 4, 7.5, 7.0)}
+
+
 def test_skewed_group_median_is_exact(spark):
     rng = random.Random(7)
     hot = [("hot", rng.randint(1, 5_000_000)) for _ in range(20_000)]
@@ -125,6 +132,17 @@ def test_partition_loads_then_history_equal_history(spark, data_root):
     assert a == 0 and b == 0
 
 
+@pytest.mark.parametrize("name", ["seasonality", "volume_price_history", "capital_premium"])
+def test_quality_filter_never_shuffles_sales_by_id(spark, data_root, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = getattr(analyses, name)(spark, str(data_root / "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(transaction_year" in plan and "hashpartitioning(id" not in plan
+
+
 def test_analysis_plans_push_filters_and_use_no_python(spark, data_root):
     t = analyses.tables(spark, str(data_root / "sf0.01"))
     plan = market.price_trends_quarterly(t.transactions, t.data_quality_flags)._jdf.queryExecution().executedPlan().toString()

@@ -144,3 +144,16 @@ def test_chains_prefer_matches_in_order():
     how = passage_matching.Matching()
     x, y = np.array([0, 5, 10, 15, 15]), np.array([100, 105, 30, 115, 400])
     assert (0, 15, 100, 115) in passage_matching.chains(x, y, how)
+
+
+def test_parts_of_a_long_chain_are_found(spark, corpus):
+    """A passage next to own words and another shared phrase: the whole is too little alike, the passage is not."""
+    rng = random.Random(8)
+
+    def words(n):
+        return ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+
+    notice, footer = words(50), words(19)
+    pages = [words(30) + notice + words(18) + footer + words(20) for _ in range(2)]
+    found = passage_matching.shared_passages(corpus(*map(" ".join, pages))).collect()
+    assert [tuple(r)[:5] for r in found] == [(1, 30, 50, 0, 30)]

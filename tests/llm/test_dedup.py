@@ -157,3 +157,21 @@ def test_parts_of_a_long_chain_are_found(spark, corpus):
     pages = [words(30) + notice + words(18) + footer + words(20) for _ in range(2)]
     found = passage_matching.shared_passages(corpus(*map(" ".join, pages))).collect()
     assert [tuple(r)[:5] for r in found] == [(1, 30, 50, 0, 30)]
+
+
+def test_passages_with_many_replaced_words_are_found(spark, corpus):
+    rng = random.Random(9)
+
+    def words(n):
+        return ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+
+    texts, expected = [], set()
+    for every in (8, 6, 5):
+        for n in (54, 300):
+            passage = words(n)
+            edited = [w if i % every != every - 1 or i == n - 1 else "changed" for i, w in enumerate(passage)]
+            expected.add((len(texts) + 1, len(texts)))
+            texts += [words(30) + passage + words(30), words(10) + edited + words(50)]
+    found = passage_matching.shared_passages(corpus(*map(" ".join, texts))).collect()
+    assert {(r["doc_id"], r["of_doc_id"]) for r in found} == expected
+    assert all(r["alike"] >= 0.8 for r in found)

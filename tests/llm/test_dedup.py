@@ -175,3 +175,16 @@ def test_passages_with_many_replaced_words_are_found(spark, corpus):
     found = passage_matching.shared_passages(corpus(*map(" ".join, texts))).collect()
     assert {(r["doc_id"], r["of_doc_id"]) for r in found} == expected
     assert all(r["alike"] >= 0.8 for r in found)
+
+
+def test_documents_with_parts_of_a_passage_hide_no_copy(spark, corpus):
+    rng = random.Random(10)
+
+    def words(n):
+        return ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+
+    passage = words(50)
+    start, end = passage[:39], passage[11:]
+    texts = [words(20) + part + words(20) for part in (start, end, passage, start, end, passage)]
+    found = passage_matching.shared_passages(corpus(*map(" ".join, texts))).collect()
+    assert {(r["doc_id"], r["of_doc_id"], r["n_words"]) for r in found} == {(5, 2, 50)}

@@ -2,7 +2,8 @@
 
 Benchmark passages and windows of every document are compared in a latent space: the leading
 singular vectors of the benchmark's TF-IDF matrix, found by randomised projection. Windows whose
-direction is close to an item's are candidates. A candidate counts only if a long common
+direction is close to an item's are candidates; each item is compared with windows of about its own
+length, so that items copied one after another do not blur each other. A candidate counts only if a long common
 subsequence of words confirms it, and a loose one only if it also holds the item's answer.
 """
 
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from parcelytics.llm.shared import LETTERS_ONLY, read, texts
 
 BUCKETS = 1 << 15
-#: Words between the starts of neighbouring windows; a window is two steps long.
-STEP = 16
+#: Every item is also compared with windows of so many words, which start half a window apart.
+WINDOW = 32
+#: Words of a long text that are searched at a time.
+SLICE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -42,14 +45,26 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(crc32, words), np.uint32, len(words))
 
 
-def window_sums(buckets: np.ndarray, rows: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """Sum of the rows of each window of two steps, the last ones cut off by the end of the text."""
-    steps = np.zeros((-(-len(buckets) // STEP), rows.shape[1]), np.float32)
+def window_sums(buckets: np.ndarray, rows: np.ndarray, used: np.ndarray, step: int, n_steps: int) -> np.ndarray:
+    """Sum of the rows of each window of ``n_steps`` steps, the last ones cut off by the end of the text."""
+    steps = np.zeros((-(-len(buckets) // step), rows.shape[1]), np.float32)
     known = np.flatnonzero(used[buckets])  # other words have no direction
     if len(known):
-        at, first = np.unique(known // STEP, return_index=True)
-        steps[at] = np.add.reduceat(rows[buckets[known]], first, axis=0)
-    return steps[:-1] + steps[1:] if len(steps) > 1 else steps
+        at = known // step
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        steps[at[first]] = np.add.reduceat(rows[buckets[known]], first, axis=0)
+    n_steps = min(n_steps, len(steps))
+    n = len(steps) - n_steps + 1
+    return sum((steps[i:i + n] for i in range(1, n_steps)), steps[:n])
+
+
+def scans(lengths: list[int]) -> list[tuple[int, int, list[int]]]:
+    """(step, steps in a window, items): every item with windows of its own length, to the nearest power of two, and with the common ones."""
+    sizes: dict[int, list[int]] = {}
+    for k, n in enumerate(lengths):
+        sizes.setdefault(1 << round(np.log2(n)), []).append(k)
+    own = [(max(1, size // 4), min(4, size), items) for size, items in sorted(sizes.items())]
+    return [*own, (WINDOW // 2, 2, list(range(len(lengths))))]
 
 
 def bucket_counts(documents: DataFrame, used: np.ndarray) -> np.ndarray:
@@ -135,25 +150,35 @@ def leaks(documents: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
         for i, word in enumerate(w.tolist()):
             at[word] = at.get(word, 0) | 1 << i
         places.append(at)
-    shared = spark.sparkContext.broadcast((weights > 0, rows, directions.T.copy(), [(i, len(w)) for i, w in items], places, answers))
+    searched = [(step, n_steps, np.array(chosen), directions[chosen].T.copy()) for step, n_steps, chosen in scans([len(w) for _, w in items])]
+    shared = spark.sparkContext.broadcast((weights > 0, rows, searched, [(i, len(w)) for i, w in items], places, answers))
+
+    def close(buckets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(first word, end, item) of the windows whose direction is close to an item's."""
+        used, rows, searched = shared.value[:3]
+        for step, n_steps, chosen, directions in searched:
+            size = step * n_steps
+            for start in range(0, len(buckets), max(SLICE, size)):
+                windows = window_sums(buckets[start:start + max(SLICE, size) + size], rows, used, step, n_steps)
+                windows /= np.linalg.norm(windows, axis=1, keepdims=True) + 1e-9
+                for window, k in np.argwhere(windows @ directions >= limits.cosine).tolist():
+                    yield start + window * step, start + window * step + size, int(chosen[k])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used, rows, directions, items, places, answers = shared.value
+        items, places, answers = shared.value[3:]
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 words = word_hashes(text or b"")
                 if not len(words):
                     continue
-                windows = window_sums(words % BUCKETS, rows, used)
-                windows /= np.linalg.norm(windows, axis=1, keepdims=True) + 1e-9
                 best: dict[int, float] = {}
-                for window, k in np.argwhere(windows @ directions >= limits.cosine).tolist():
+                for start, end, k in close(words % BUCKETS):
                     item_id, n = items[k]
                     if best.get(k, 0) == 1:
                         continue
                     # An item that meets the window lies within its own length of it.
-                    near = words[max(0, window * STEP - n):(window + 2) * STEP + n].tolist()
+                    near = words[max(0, start - n):end + n].tolist()
                     if sum(word in places[k] for word in near) < limits.paraphrased * n:
                         continue
                     grown = common_subsequence(places[k], near)

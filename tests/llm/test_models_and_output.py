@@ -69,6 +69,16 @@ def test_benchmark_items_are_found_copied_and_paraphrased(spark, corpus, odd_tex
     assert decontamination.leaks(corpus(), benchmark).count() == 0
 
 
+def test_short_items_are_found_in_a_list_of_them(spark, corpus):
+    rng = random.Random(6)
+    items = [" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)) for n in [3] * 10 + [10] * 40 + [15] * 40]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    order = rng.sample(range(len(items)), len(items))
+    found = decontamination.leaks(corpus("\n".join(items[i] for i in order)), benchmark).collect()
+    assert sorted(r["item_id"] for r in found) == list(range(len(items)))
+    assert all(r["coverage"] == 1 for r in found)
+
+
 def test_vector_search_is_exact(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "TREE_ROWS", 900)  # several trees and blocks
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 40)

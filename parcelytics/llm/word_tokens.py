@@ -1,0 +1,76 @@
+"""Encode texts with a lower-casing BPE tokenizer that drops white space, remembering words."""
+
+from __future__ import annotations
+
+import json
+import os
+import re
+import unicodedata
+from array import array
+from itertools import filterfalse, pairwise
+
+import regex
+
+#: Words kept in memory, and the pieces that they consist of. Each takes about 200 bytes; up to twice as many words are held.
+WORDS = 300_000
+PIECES = 400_000
+#: How such a tokenizer cuts a lower-case word.
+split_word = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+#: Characters that Python takes for white space and the tokenizer doesn't, and a letter that Python lower-cases by context.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+needs_tokenizer = re.compile("[\x1c-\x1fΣ]|<\\|").search
+
+
+class WordEncoder:
+    """Token ids of texts as packed integers, the same as the tokenizer's own.
+
+    White space separates words for good, so a word's ids never depend on its neighbours. New
+    words are cut into the tokenizer's pieces, and pieces not yet known are encoded together,
+    without the tokenizer's slow cleaning steps, which plain lower-case pieces don't need.
+    """
+
+    def __init__(self, path: str, id_bytes: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            plain = json.load(file)
+        steps = [{"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
+        plain |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}
+        self.plain = Tokenizer.from_str(json.dumps(plain))
+        self.code, self.id_bytes = "H" if id_bytes == 2 else "I", id_bytes
+        self.ends_word = [False] * self.tokenizer.get_vocab_size()
+        for token, i in self.tokenizer.get_vocab().items():
+            self.ends_word[i] = token.endswith(plain["model"]["end_of_word_suffix"])
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        cut = []
+        for word in words:
+            if word in self.older:
+                self.recent[word] = self.older[word]
+            elif needs_tokenizer(word) or not (word.isascii() or unicodedata.is_normalized("NFC", word)):
+                self.recent[word] = array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            else:
+                cut.append((word, split_word(word.lower())))
+        if len(self.pieces) > PIECES:
+            self.pieces = {}
+        new = [*filterfalse(self.pieces.__contains__, {piece for _, pieces in cut for piece in pieces})]
+        ids = self.plain.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids
+        data = array(self.code, ids).tobytes()
+        ends = [0, *(self.id_bytes * (i + 1) for i, token in enumerate(ids) if self.ends_word[token])]
+        for piece, (start, end) in zip(new, pairwise(ends), strict=True):
+            self.pieces[piece] = data[start:end]
+        for word, pieces in cut:
+            self.recent[word] = b"".join(map(self.pieces.__getitem__, pieces))
+
+    def encode(self, text: str) -> bytes:
+        if len(self.recent) > WORDS:
+            self.recent, self.older = {}, self.recent
+        words = re.split("[^\\S\x1c-\x1f]+", text.strip(" \n")) if SEPARATORS.search(text) else text.split()
+        if missing := {*filterfalse(self.recent.__contains__, words)}:
+            self._learn(missing)
+        return b"".join(map(self.recent.__getitem__, words))

@@ -3,8 +3,9 @@
 Every command reads the current tables from ``--data`` (the dataset folder) and writes into
 ``--warehouse`` (default: a fresh folder under ``spark.checkpoint.dir``)::
 
-    load --mode year --prefecture 13 --year 2024 [--quarters 1,2]
+    load --mode year --year 2024 [--prefecture 13] [--quarters 1,2]
     load --mode full [--start-year 2005] [--prefectures 13,27]
+    load --mode files [--landing <folder>] [--prefecture 13] [--year 2024]
     load --mode incremental [--as-of 2026-01-09]
     load --mode rates [--start-year 2005] [--as-of 2026-01-09]
     cleanup --mode scan | report [--view script|dashboard]
@@ -20,6 +21,7 @@ import datetime as dt
 import sys
 
 from parcelytics.operators import quality
+from parcelytics.operators.raw_feed import landed_texts
 from parcelytics.plans import loading, maintenance
 from parcelytics.session import build_session
 from parcelytics.sources.store import TableStore, new_run_dir
@@ -36,9 +38,10 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
 
     load = sub.add_parser("load", help="load landed feed responses or refresh exchange rates")
-    load.add_argument("--mode", choices=["year", "full", "incremental", "rates"], required=True)
-    load.add_argument("--prefecture", default="13")
-    load.add_argument("--year", type=int, default=2024)
+    load.add_argument("--mode", choices=["year", "full", "files", "incremental", "rates"], required=True)
+    load.add_argument("--prefecture", help="default: all")
+    load.add_argument("--year", type=int, help="required by the year mode; default otherwise: all")
+    load.add_argument("--landing", help="folder of raw response files (default: the landed_files table)")
     load.add_argument("--quarters")
     load.add_argument("--start-year", type=int, default=2005)
     load.add_argument("--prefectures")
@@ -58,15 +61,22 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     spark = build_session()
     store = TableStore(spark, args.data, args.warehouse or new_run_dir(spark, args.command))
     if args.command == "load":
         if args.mode == "year":
+            if args.year is None:
+                parser.error("--mode year needs --year")
             quarters = [int(q) for q in _csv(args.quarters) or []] or None
             result = loading.load_partition(store, args.prefecture, args.year, quarters)
         elif args.mode == "full":
-            result = loading.load_history(store, args.start_year, _csv(args.prefectures))
+            result = loading.load_history(store, args.start_year, _csv(args.prefectures)).checkpoint()
+            loading.refresh_fx_rates(store, args.start_year, args.as_of)
+        elif args.mode == "files":
+            files = landed_texts(spark, args.landing) if args.landing else None
+            result = loading.load_landed_files(store, files, args.prefecture, args.year)
         elif args.mode == "incremental":
             result = loading.load_incremental(store, args.as_of)
         else:

@@ -22,6 +22,7 @@ from parcelytics.operators import (
     insights,
     market,
     quality,
+    raw_feed,
     valuation,
 )
 from parcelytics.sources.schemas import TABLES
@@ -385,6 +386,11 @@ def district_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.district_yoy(tables(spark, base_dir).transactions)
 
 
+def read_raw_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw records of all landed response files."""
+    return raw_feed.read_raw_feed(tables(spark, base_dir).landed_files)
+
+
 def latest_available_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
     from parcelytics.plans.loading import latest_published_quarter
 

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelytics.operators import currency, ingest
+from parcelytics.operators import currency, ingest, raw_feed
 from parcelytics.sources.store import TableStore
 
 
@@ -99,20 +99,25 @@ def _report(result: BatchResult, keys: Sequence[str]) -> DataFrame:
 
 
 def load_partition(
-    store: TableStore, prefecture: str = "13", year: int = 2024, quarters: Sequence[int] | None = None
+    store: TableStore, prefecture: str | None = "13", year: int = 2024, quarters: Sequence[int] | None = None
 ) -> DataFrame:
-    """Load one prefecture-year (whole-year responses, or the given quarters) and report counts."""
-    responses = store.read("feed_responses").where(
-        (F.col("prefecture_code") == prefecture) & (F.col("request_year") == year)
-    )
+    """Load one prefecture-year (whole-year responses, or the given quarters) and report counts.
+
+    Without a prefecture, the year is loaded for all of them.
+    """
+    responses = store.read("feed_responses").where(F.col("request_year") == year)
+    if prefecture:
+        responses = responses.where(F.col("prefecture_code") == prefecture)
     responses = (
         responses.where(F.col("request_quarter").isin(list(quarters)))
         if quarters
         else responses.where(F.col("request_quarter") == 0)
     )
     landed = ingest.landed_records(store.read("feed_records"), responses)
-    key = f"partition-{prefecture}-{year}-{'-'.join(map(str, quarters or [0]))}"
+    key = f"partition-{prefecture or 'all'}-{year}-{'-'.join(map(str, quarters or [0]))}"
     report = _report(load_batch(store, landed, key), ["prefecture_code", "request_year"])
+    if not prefecture:
+        return report.orderBy("prefecture_code")
     one = store.spark.createDataFrame([(prefecture, year)], "prefecture_code string, request_year int")
     return one.join(report, ["prefecture_code", "request_year"], "left").select(
         "prefecture_code", "request_year",
@@ -131,6 +136,33 @@ def load_history(store: TableStore, start_year: int = 2005, prefectures: Sequenc
     return _report(result, ["prefecture_code", "request_year"]).orderBy("prefecture_code", "request_year")
 
 
+def load_landed_files(store: TableStore, files: DataFrame | None = None, prefecture: str | None = None, year: int | None = None) -> DataFrame:
+    """Load raw response files into the stored sales, then fill missing exchange rates; one row for each file.
+
+    ``files`` are the rows of ``landed_files``, or files read with ``raw_feed.landed_texts``. With
+    a prefecture or year, only files requested for it count. Each file's records are counted as
+    fetched; every one of them was rejected, known (stored before, or in an earlier record) or
+    new. Broken and empty files are reported and stop nothing.
+    """
+    parsed = raw_feed.parsed_files(store.read("landed_files") if files is None else files)
+    for column, value in (("prefecture_code", prefecture), ("request_year", year)):
+        if value is not None:
+            parsed = parsed.where(F.col(column) == value)
+    parsed = parsed.checkpoint()
+    landed = raw_feed.file_records(parsed).withColumnsRenamed({"file_id": "response_id", "path": "file_path"})
+    result = load_batch(store, landed, f"files-{prefecture or 'all'}-{year or 'all'}")
+    seen = result.checked.groupBy(F.col("response_id").alias("file_id")).agg(
+        F.count(F.lit(1)).alias("fetched"), F.count_if(F.size("reasons") > 0).alias("rejected"))
+    new = result.appended.groupBy(F.col("response_id").alias("file_id")).agg(F.count(F.lit(1)).alias("new"))
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("fetched", "rejected", "new")]
+    report = parsed.select("file_id", "path", "state").join(seen, "file_id", "left").join(new, "file_id", "left").select(
+        "file_id", "path", "state", *counts)
+    report = report.select(
+        "file_id", "path", "state", "fetched", "rejected", (F.col("fetched") - F.col("rejected") - F.col("new")).alias("known"), "new").checkpoint()
+    refresh_fx_rates(store)
+    return report
+
+
 def latest_published_quarter(responses: DataFrame, as_of: dt.date, probe_prefecture: str = "13") -> DataFrame:
     """One row (year, quarter) or none: the newest of the four quarters before ``as_of``'s
     quarter for which the probe prefecture has a published response."""

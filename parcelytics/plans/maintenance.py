@@ -27,6 +27,11 @@ def load_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return loading.load_history(open_store(spark, base_dir, "load_history"))
 
 
+def load_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every raw response file, whatever its state, and report what became of its records."""
+    return loading.load_landed_files(open_store(spark, base_dir, "load_landed_files"))
+
+
 def load_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly load of the newest published quarter, then the rate refresh."""
     return loading.load_incremental(open_store(spark, base_dir, "load_incremental"))

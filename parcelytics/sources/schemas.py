@@ -155,8 +155,11 @@ ARCHIVED_FLAGS = _struct(
     ("archived_at", TimestampType(), True),
 )
 
+LANDED_FILES = _struct(("file_id", L, False), ("path", S, False), ("landed_at", TimestampType(), False), ("body", S, True))
+
 TABLES: dict[str, StructType] = {
     "transactions": TRANSACTIONS,
+    "landed_files": LANDED_FILES,
     "feed_responses": FEED_RESPONSES,
     "feed_records": FEED_RECORDS,
     "data_quality_flags": DATA_QUALITY_FLAGS,

@@ -6,26 +6,14 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from tables import rows, sale
 
 from parcelytics.operators import cohorts, currency, market, quality, valuation
 from parcelytics.operators.filters import SaleFilter
 from parcelytics.plans import loading
-from parcelytics.sources.schemas import TABLES
 from parcelytics.sources.store import TableStore
 
 
-def rows(spark, table, *values):
-    """A table of its stored schema; fields not given are NULL."""
-    names = TABLES[table].fieldNames()
-    return spark.createDataFrame([tuple(v.get(n) for n in names) for v in values], TABLES[table])
-
-
-def sale(i, **values):
-    return {"id": i, "prefecture_code": "13", "municipality_code": "13103", "property_type_raw": "Pre-owned Condominiums, etc.",
-            "transaction_year": 2024, "transaction_quarter": 1, "unit_price": 1_000_000, "trade_price": 50_000_000,
-            "building_year": 2014} | values
-
-
 def test_a_load_stores_good_records_beside_bad_ones(spark, data_root, tmp_path):
     base = tmp_path / "data"
     for table in ("prefectures", "municipalities", "transactions"):
@@ -36,7 +24,7 @@ def test_a_load_stores_good_records_beside_bad_ones(spark, data_root, tmp_path):
     }).write.parquet(str(base / "feed_responses.parquet"))
     # Made up for the test: each record but the first has one value that is hard to store.
     record = {"response_id": 1, "MunicipalityCode": "13103", "Type": "Residential Land", "TradePrice": "5000000", "Area": "50", "Period": "1st quarter 2024"}
-    hard = [{}, {"CoverageRatio": "9999999999"}, {"BuildingYear": "Heisei 9223372036854775807"}, {"TradePrice": "9007199254740993"}, {"Area": "99999999.999"}]
+    hard = [{}, {"CoverageRatio": "9999999999"}, {"BuildingYear": "Heisei 9223372036854775807"}, {"TradePrice": "9007199254740993"}, {"Area": "99999999.999"}, {"UnitPrice": "1e19"}, {"UnitPrice": "-99999999999999999999999"}]
     rows(spark, "feed_records", *(record | h | {"record_pos": i, "DistrictName": f"Hard {i}"} for i, h in enumerate(hard))).write.parquet(str(base / "feed_records.parquet"))
 
     store = TableStore(spark, str(base), str(tmp_path / "warehouse"))
@@ -48,6 +36,7 @@ def test_a_load_stores_good_records_beside_bad_ones(spark, data_root, tmp_path):
     assert reasons[2]["reasons"] == ["out_of_range_building_age", "out_of_range_building_year"]
     assert (reasons[3]["reasons"], reasons[3]["trade_price"]) == (["out_of_range_unit_price"], 9007199254740993)
     assert reasons[4]["reasons"] == ["out_of_range_area_m2"]
+    assert reasons[5]["reasons"] == reasons[6]["reasons"] == ["out_of_range_unit_price"]
 
 
 @pytest.mark.parametrize(("matching", "flagged", "size", "expected"), [(0, 0, 5, 0), (4, 4, 5, 0), (3, 0, 5, 3), (40, 10, 5, 5), (40, 10, 30, 30)])

@@ -21,7 +21,7 @@ one histogram shuffle, so the input is scanned once. ``method="percentile"`` is
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,17 +56,11 @@ def exact_median(c: Column | str) -> Column:
     return F.percentile(c, F.lit(0.5))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` (NULL equal to NULL) plus plain equality on ``extra``."""
-    renamed = right
-    for i, k in enumerate(keys):
-        renamed = renamed.withColumnRenamed(k, f"_jk{i}")
-    for e in extra:
-        renamed = renamed.withColumnRenamed(e, f"_je_{e}")
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, NULL equal to NULL; the keys come from ``left``."""
+    renamed = right.withColumnsRenamed({k: f"_jk{i}" for i, k in enumerate(keys)})
     conds = [F.col(k).eqNullSafe(F.col(f"_jk{i}")) for i, k in enumerate(keys)]
-    conds += [F.col(e) == F.col(f"_je_{e}") for e in extra]
-    joined = left.join(renamed, reduce(lambda a, b: a & b, conds), "inner")
-    return joined.drop(*[f"_jk{i}" for i in range(len(keys))], *[f"_je_{e}" for e in extra])
+    return left.join(renamed, reduce(lambda a, b: a & b, conds), how).drop(*[f"_jk{i}" for i in range(len(keys))])
 
 
 def middle_buckets(buckets: DataFrame, keys: Sequence[str], totals: Mapping[str, Column] | None = None) -> DataFrame:
@@ -115,6 +109,74 @@ def middle_values(values: DataFrame, keys: Sequence[str], totals: Sequence[str]
     return walked.withColumn("median", (F.col("_walk.lo").cast("double") + F.col("_walk.hi").cast("double")) / 2.0)
 
 
+def real_medians(df: DataFrame, keys: Sequence[str], value: str, scale: int = 1 << 16) -> DataFrame:
+    """Per group its size ``n`` and the exact interpolated median of a real-valued column.
+
+    Counts of values in buckets of 1 / ``scale`` show where the middle lies. Only values in those
+    buckets are put in order, so no task gathers a large group. NULLs are ignored; NULL keys form groups.
+    """
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    counted = counted.withColumn("_b", F.floor(F.col("_v") * scale))
+    middle = middle_buckets(counted.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc")), keys)
+    near = null_safe_join(counted, middle, [*keys, "_b"])
+    ordered = Window.partitionBy(*keys).orderBy("_v")
+    passed = F.min("_start").over(Window.partitionBy(*keys)) + F.sum("_c").over(ordered)
+    found = near.withColumn("_passed", passed).groupBy(*keys).agg(
+        F.max("_n").cast("long").alias("n"),
+        *[F.min(F.when(F.col("_passed") > F.col(rank), F.col("_v"))).alias(rank) for rank in ("_rlo", "_rhi")])
+    return found.select(*keys, "n", ((F.col("_rlo") + F.col("_rhi")) / 2).alias("median"))
+
+
+# Widths, as powers of two, of the price ranges in which the median of matches is narrowed down.
+PRICE_STEPS = (16, 8, 0)
+
+
+def matched_medians(
+    values: DataFrame,
+    profiles: DataFrame,
+    match: Callable[[DataFrame, DataFrame], Column],
+    keys: Sequence[str] = (),
+    steps: Sequence[int] = PRICE_STEPS,
+) -> DataFrame:
+    """For each profile the size ``n`` and exact ``median`` of the values that it matches.
+
+    ``values`` holds the whole number ``_v`` and what ``match`` compares; ``profiles`` is unique by
+    ``_profile``. With ``keys``, columns of ``values``, each profile gets a row for each of their
+    combinations. Values are counted by their attributes and price range before they meet a profile,
+    first in wide ranges, then in narrow ones inside the range that holds the middle. Those counts
+    stop growing once every combination occurs, however many values there are.
+    """
+    place = [c for c in values.columns if c != "_v"]
+    found, before = None, None
+    for step in steps:
+        if found is None:
+            counts = values.groupBy(*place, F.shiftright("_v", step).alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
+            group = ["_profile", *keys]
+            hits = counts.join(profiles, match(counts, profiles)).groupBy(*group, "_b").agg(F.sum("_c").alias("_c"))
+            hits = hits.withColumn("_n", F.sum("_c").over(Window.partitionBy(*group)))
+            # An even number of values has two in the middle; each is followed on its own.
+            ranks = F.array_distinct(F.array(F.expr("(_n - 1) div 2"), F.expr("_n div 2")))
+            rest = F.explode(ranks)
+        else:
+            counts = values.groupBy(*place, F.shiftright("_v", before).alias("_in"), F.shiftright("_v", step).alias("_b")).agg(
+                F.count(F.lit(1)).alias("_c"))
+            wanted = found.withColumnsRenamed({k: f"_w_{k}" for k in keys} | {"_b": "_w_in"}).join(profiles, "_profile")
+            same = match(counts, wanted) & (counts["_in"] == wanted["_w_in"])
+            for k in keys:
+                same = same & counts[k].eqNullSafe(wanted[f"_w_{k}"])
+            group = ["_profile", *keys, "_rank"]
+            hits = counts.join(wanted, same).groupBy(*group, "_n", "_rest", "_b").agg(F.sum("_c").alias("_c"))
+            rest = F.col("_rest")
+        running = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        located = hits.withColumn("_start", F.sum("_c").over(running) - F.col("_c")).withColumn("_rest", rest)
+        if found is None:
+            located = located.withColumn("_rank", F.col("_rest"))
+        inside = (F.col("_rest") >= F.col("_start")) & (F.col("_rest") < F.col("_start") + F.col("_c"))
+        found = located.where(inside).select("_profile", *keys, "_n", "_rank", (F.col("_rest") - F.col("_start")).alias("_rest"), "_b")
+        before = step
+    return found.groupBy("_profile", *keys).agg(F.max("_n").cast("long").alias("n"), F.avg("_b").alias("median"))
+
+
 def group_stats(
     df: DataFrame,
     keys: Sequence[str],
@@ -179,9 +241,7 @@ def group_stats(
     # the extra sums keeps the histogram identical in both branches, so Spark reuses its
     # shuffle instead of scanning the input twice. Null-safe keys stop Spark from inferring an
     # IS NOT NULL filter that would make the two branches differ.
-    fine = _null_safe_join(
-        hist.select(*keys, "_b", "_v", "_c", *extra_cols), targets, [*keys, "_b"], []
-    )
+    fine = null_safe_join(hist.select(*keys, "_b", "_v", "_c", *extra_cols), targets, [*keys, "_b"])
     picked = middle_values(fine, keys, list(totals))
     out = [
         *keys,

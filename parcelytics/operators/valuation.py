@@ -12,18 +12,13 @@ from __future__ import annotations
 
 import math
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelytics.functions.lookups import CONDO, VERDICT_CUTS, VERDICT_LABELS
-from parcelytics.functions.stats import (
-    DEFAULT_BUCKET_BITS,
-    exact_median,
-    middle_buckets,
-    middle_values,
-    round_half_even,
-)
+from parcelytics.functions.stats import exact_median, matched_medians, null_safe_join, real_medians, round_half_even
 from parcelytics.operators.filters import valid_price
 from parcelytics.operators.market import equal_width_bins
 
@@ -79,12 +74,40 @@ def _comparable(end_year: int) -> Column:
     return in_area_band(F.col("area_m2"), F.col("s_area_m2")) & age_ok & plan_ok & district_ok
 
 
-def _same_market(sales: DataFrame, probes: DataFrame) -> Column:
-    return (
-        (sales["municipality_code"] == probes["s_municipality_code"])
-        & (sales["property_type_raw"] == probes["s_property_type_raw"])
-        & (sales["_ab"] == probes["s_ab"])
-    )
+# What sales and profiles must share before their other attributes are compared.
+MARKET = {"municipality_code": "s_municipality_code", "property_type_raw": "s_property_type_raw", "_ab": "s_ab"}
+# How many of a market's newest sales the first passes look at; the last pass looks at all older ones.
+PASSES = (1024, 32768)
+
+
+def _newest_first(sales: DataFrame, probes: DataFrame, comparable: Column, limit: int) -> DataFrame:
+    """Matches of each profile, at least its newest ``limit`` in each market that it probes.
+
+    Only profiles that lack matches go on to a market's older sales: few, since most find enough
+    among the newest, and rare ones have few matches anywhere.
+    """
+    newest = Window.partitionBy(*MARKET).orderBy(F.desc("_when"), "id")
+    left = probes.withColumns({"_found": F.lit(0), "_last_when": F.lit(None).cast("int"), "_last_id": F.lit(None).cast("long")})
+    found = []
+    for size in (*PASSES, None):
+        markets = left.select(*[F.col(s).alias(c) for c, s in MARKET.items()], "_last_when", "_last_id").distinct()
+        older = F.col("_last_when").isNull() | (F.col("_when") < F.col("_last_when")) | (
+            (F.col("_when") == F.col("_last_when")) & (F.col("id") > F.col("_last_id")))
+        pool = sales.join(markets, list(MARKET)).where(older).drop("_last_when", "_last_id")
+        if size:
+            pool = pool.withColumn("_place", F.row_number().over(newest)).where(F.col("_place") <= size).checkpoint()
+        on = [pool[c] == left[s] for c, s in MARKET.items()]
+        matches = pool.join(left, on).where(comparable)
+        found.append(matches.select("_profile", "id", "unit_price", "transaction_year", "transaction_quarter"))
+        if not size:
+            break
+        last = pool.where(F.col("_place") == size).select(*[F.col(c).alias(s) for c, s in MARKET.items()], F.col("_when").alias("_last_when"), F.col("id").alias("_last_id"))
+        if last.isEmpty():
+            break
+        counts = matches.groupBy("_profile", "s_ab").agg(F.count(F.lit(1)).alias("_n"))
+        left = left.drop("_last_when", "_last_id").join(last, list(MARKET.values())).join(counts, ["_profile", "s_ab"], "left").withColumn(
+            "_found", F.col("_found") + F.coalesce(F.col("_n"), F.lit(0))).where(F.col("_found") < limit).drop("_n").checkpoint()
+    return reduce(DataFrame.union, found)
 
 
 def find_comparables(subjects: DataFrame, sales: DataFrame, end_year: int = 2025, limit: int = 100) -> DataFrame:
@@ -95,9 +118,8 @@ def find_comparables(subjects: DataFrame, sales: DataFrame, end_year: int = 2025
     sale within ten years of the subject's age (floored at 0); if it gives a floor plan, the
     same plan; if it gives a district, a district name containing it (case ignored).
 
-    Counts of sales with equal attributes first tell in which quarter each profile reaches
-    ``limit``. Only sales from that quarter on are then joined, so a profile never meets more than
-    ``limit`` sales and those of one quarter, however many its market holds.
+    Sales are looked at newest first, a bounded number of each market at a time, and a profile that
+    has enough meets no older ones. So a profile meets no more sales when its market grows.
     """
     keyed = subjects.withColumn("_profile", _profile_key(PROFILE_COLUMNS))
     profiles = keyed.select("_profile", *[F.col(c).alias(f"s_{c}") for c in PROFILE_COLUMNS]).dropDuplicates(["_profile"])
@@ -116,21 +138,7 @@ def find_comparables(subjects: DataFrame, sales: DataFrame, end_year: int = 2025
         # Later quarters are larger; an unknown quarter comes before the first.
         (F.col("transaction_year") * 5 + F.coalesce(F.col("transaction_quarter"), F.lit(0))).alias("_when"),
     )
-    alike = cand.groupBy(*[c for c in cand.columns if c not in ("id", "unit_price", "transaction_quarter")]).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    per_quarter = alike.join(probes, _same_market(alike, probes) & _comparable(end_year)).groupBy("_profile", "_when").agg(
-        F.sum("_n").alias("_n")
-    )
-    newer = Window.partitionBy("_profile").orderBy(F.desc("_when")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    since = (
-        per_quarter.withColumn("_newer", F.sum("_n").over(newer) - F.col("_n"))
-        .where(F.col("_newer") < limit)
-        .groupBy("_profile")
-        .agg(F.min("_when").alias("_since"))
-    )
-    wanted = probes.join(since, "_profile")
-    matched = cand.join(wanted, _same_market(cand, wanted) & (F.col("_when") >= F.col("_since")) & _comparable(end_year))
+    matched = _newest_first(cand, probes, _comparable(end_year), limit)
     order = Window.partitionBy("_profile").orderBy(
         F.desc("transaction_year"), F.desc_nulls_last("transaction_quarter"), F.asc("id")
     )
@@ -224,29 +232,20 @@ def comparables_histogram(comparables: DataFrame, bins: int = 20) -> DataFrame:
 def similar_property_index(subjects: DataFrame, sales: DataFrame, min_count: int = 5) -> DataFrame:
     """Per subject and sale year: median per m² of similar-size condominiums in its municipality.
 
-    Subjects sharing municipality and area are indexed once. Sales are counted by place, area, year
-    and price first. Coarse price buckets of these counts show where each median lies, and only the
-    prices in that bucket are joined, so the work for a subject does not grow with its market.
+    Subjects sharing municipality and area are indexed once, from counts of sales by area, year and
+    price range, so the work for a subject stops growing with its market.
     """
     keyed = subjects.withColumn("_profile", _profile_key(("municipality_code", "area_m2")))
     profiles = keyed.select(
         "_profile", F.col("municipality_code").alias("s_municipality_code"), F.col("area_m2").alias("s_area_m2")
-    ).dropDuplicates(["_profile"])
-    probes = profiles.withColumn("s_ab", F.explode(probe_buckets(F.col("s_area_m2"))))
-    place = ["municipality_code", "_ab", "area_m2", "transaction_year"]
-    prices = (
-        sales.where(
-            (F.col("property_type_raw") == CONDO)
-            & valid_price()
-            & F.col("building_year").isNotNull()
-            & F.col("area_m2").isNotNull()
-            & F.col("municipality_code").isNotNull()
-        )
-        .withColumn("_ab", area_bucket(F.col("area_m2")))
-        .groupBy(*place, F.col("unit_price").cast("long").alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_b", F.shiftright("_v", DEFAULT_BUCKET_BITS))
-    )
+    ).dropDuplicates(["_profile"]).withColumn("s_ab", F.explode(probe_buckets(F.col("s_area_m2"))))
+    prices = sales.where(
+        (F.col("property_type_raw") == CONDO)
+        & valid_price()
+        & F.col("building_year").isNotNull()
+        & F.col("area_m2").isNotNull()
+        & F.col("municipality_code").isNotNull()
+    ).select("municipality_code", area_bucket(F.col("area_m2")).alias("_ab"), "area_m2", "transaction_year", F.col("unit_price").cast("long").alias("_v"))
 
     def similar(counts: DataFrame, to: DataFrame) -> Column:
         return (
@@ -255,23 +254,50 @@ def similar_property_index(subjects: DataFrame, sales: DataFrame, min_count: int
             & in_area_band(F.col("area_m2"), F.col("s_area_m2"))
         )
 
-    keys = ["_profile", "transaction_year"]
-    coarse = prices.groupBy(*place, "_b").agg(F.sum("_c").alias("_bc"))
-    buckets = coarse.join(probes, similar(coarse, probes)).groupBy(*keys, "_b").agg(F.sum("_bc").alias("_bc"))
-    middle = middle_buckets(buckets, keys).where(F.col("_n") >= min_count)
-    wanted = probes.join(middle.withColumnsRenamed({"transaction_year": "s_year", "_b": "s_b"}), "_profile")
-    values = prices.join(
-        wanted,
-        similar(prices, wanted) & prices["transaction_year"].eqNullSafe(wanted["s_year"]) & (prices["_b"] == wanted["s_b"]),
-    )
-    idx = middle_values(values, keys).select(
-        *keys, round_half_even("median").alias("median_price_m2"), F.col("_n").cast("long").alias("count")
-    )
+    idx = matched_medians(prices, profiles, similar, ["transaction_year"]).where(F.col("n") >= min_count)
     return keyed.select("subject_id", "_profile").join(idx, "_profile", "inner").select(
-        "subject_id", "transaction_year", "median_price_m2", "count"
+        "subject_id", "transaction_year", round_half_even("median").alias("median_price_m2"), F.col("n").alias("count")
     ).orderBy("subject_id", "transaction_year")
 
 
+def valuation_backtest(sales: DataFrame, year: int = 2024, min_comparables: int = 3) -> DataFrame:
+    """Value the sales of ``year`` from earlier comparable ones and report how far off that is.
+
+    Every sale with a valid price, a municipality and an area is tested. It is compared with sales of
+    the three years before, of the same municipality and type label, with 0.7 to 1.3 times its area
+    and, if its build year is known, an age at sale within ten years of its own. The estimate is
+    their median price per m². Per prefecture and type: sales tested and valued (with at least
+    ``min_comparables``), medians of the relative error and of its size, and the share within 20%.
+    """
+    usable = sales.where(valid_price() & F.col("municipality_code").isNotNull() & F.col("area_m2").isNotNull())
+    attributes = ("municipality_code", "property_type_raw", "area_m2", "building_year")
+    tested = usable.where(F.col("transaction_year") == year).select(
+        "prefecture_code", "property_type_raw", "unit_price", _profile_key(attributes).alias("_profile"), *[F.col(c).alias(f"s_{c}") for c in attributes])
+    profiles = tested.where(F.col("property_type_raw").isNotNull()).select("_profile", *[f"s_{c}" for c in attributes]).distinct().withColumn(
+        "s_ab", F.explode(probe_buckets(F.col("s_area_m2"))))
+    earlier = usable.where(F.col("transaction_year").between(year - 3, year - 1)).select(
+        "municipality_code", "property_type_raw", area_bucket(F.col("area_m2")).alias("_ab"), "area_m2",
+        (F.col("transaction_year") - F.col("building_year")).alias("_age"), F.col("unit_price").cast("long").alias("_v"))
+
+    def comparable(counts: DataFrame, to: DataFrame) -> Column:
+        age = F.lit(year) - F.col("s_building_year")
+        same_market = [counts[c] == to[s] for c, s in MARKET.items()]
+        same_age = F.col("s_building_year").isNull() | F.col("_age").between(F.greatest(F.lit(0), age - 10), age + 10)
+        return reduce(Column.__and__, same_market) & in_area_band(F.col("area_m2"), F.col("s_area_m2")) & same_age
+
+    estimates = matched_medians(earlier, profiles, comparable).where(F.col("n") >= min_comparables).select("_profile", "median")
+    keys = ["prefecture_code", "property_type_raw"]
+    errors = tested.join(estimates, "_profile", "left").select(*keys, ((F.col("median") - F.col("unit_price")) / F.col("unit_price")).alias("error"))
+    counts = errors.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("tested"), F.count("error").alias("valued"), F.avg((F.abs("error") <= 0.2).cast("int")).alias("share_within_20"))
+    # Both medians in one go: each error counts as it is and by its size.
+    kinds = errors.select(*keys, F.explode(F.create_map(F.lit("median_error"), "error", F.lit("median_abs_error"), F.abs("error"))).alias("_kind", "error"))
+    medians = real_medians(kinds, [*keys, "_kind"], "error")
+    wide = medians.groupBy(*keys).agg(*[F.max(F.when(F.col("_kind") == k, F.col("median"))).alias(k) for k in ("median_error", "median_abs_error")])
+    return null_safe_join(counts, wide, keys, how="left").select(
+        *keys, "tested", "valued", "median_error", "median_abs_error", "share_within_20").orderBy(*keys)
+
+
 def track_value(subjects: DataFrame, index: DataFrame, sales: DataFrame, min_rows: int = 2) -> DataFrame:
     """Current value of owned subjects from the index at purchase year and in the newest sale year."""
     now = sales.agg(F.max("transaction_year")).scalar()

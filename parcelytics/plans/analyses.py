@@ -325,6 +325,11 @@ def find_comparables(spark: SparkSession, base_dir: str) -> DataFrame:
     return valuation.find_comparables(t.subjects, t.transactions)
 
 
+def valuation_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far values from comparables are off for the sales of 2024."""
+    return valuation.valuation_backtest(tables(spark, base_dir).transactions)
+
+
 def estimate_value(spark: SparkSession, base_dir: str) -> DataFrame:
     t = tables(spark, base_dir)
     return valuation.estimate_value(t.subjects, valuation.find_comparables(t.subjects, t.transactions))

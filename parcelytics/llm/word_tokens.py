@@ -12,8 +12,8 @@ from itertools import filterfalse, pairwise
 import regex
 
 #: Words kept in memory, and the pieces that they consist of. Each takes about 200 bytes; up to twice as many words are held.
-WORDS = 300_000
-PIECES = 400_000
+WORDS = 250_000
+PIECES = 300_000
 #: How such a tokenizer cuts a lower-case word.
 split_word = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
 #: Characters that Python takes for white space and the tokenizer doesn't, and a letter that Python lower-cases by context.

@@ -9,6 +9,7 @@ Every command reads the current tables from ``--data`` (the dataset folder) and
     load --mode incremental [--as-of 2026-01-09]
     load --mode rates [--start-year 2005] [--as-of 2026-01-09]
     cleanup --mode scan | report [--view script|dashboard]
+    monthly [--landing <folder>]
     summaries
     compact
     stream --landing <folder> [--once]
@@ -23,6 +24,7 @@ import sys
 from parcelytics.operators import quality
 from parcelytics.operators.raw_feed import landed_texts
 from parcelytics.plans import loading, maintenance
+from parcelytics.plans.monthly import monthly_update
 from parcelytics.session import build_session
 from parcelytics.sources.store import TableStore, new_run_dir
 
@@ -51,6 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--mode", choices=["scan", "report"], required=True)
     clean.add_argument("--view", choices=["script", "dashboard"], default="script")
 
+    monthly = sub.add_parser("monthly", help="load landed files, flag bad sales, refresh rates and summaries")
+    monthly.add_argument("--landing", help="folder of raw response files (default: the landed_files table)")
+
     sub.add_parser("summaries", help="recompute the stored summary tables")
     sub.add_parser("compact", help="fold the loaded sales' append folders into one")
 
@@ -90,6 +95,8 @@ def main(argv: list[str] | None = None) -> int:
             flags = store.read("data_quality_flags")
         quality.quality_report(sales, flags, args.view).show(truncate=False)
         quality.quality_by_issue(sales, flags, args.view).show(truncate=False)
+    elif args.command == "monthly":
+        monthly_update(store, landed_texts(spark, args.landing) if args.landing else None).show(2000, truncate=False)
     elif args.command == "summaries":
         for name, path in maintenance.write_summaries(store).items():
             print(f"{name}\t{path}")

@@ -21,8 +21,10 @@ from parcelytics.operators import (
     ingest,
     insights,
     market,
+    price_index,
     quality,
     raw_feed,
+    revisions,
     valuation,
 )
 from parcelytics.sources.schemas import TABLES
@@ -396,6 +398,24 @@ def read_raw_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_feed.read_raw_feed(tables(spark, base_dir).landed_files)
 
 
+def sale_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Descriptive fields that the publisher has revised since a sale was stored."""
+    t = tables(spark, base_dir)
+    return revisions.sale_revisions(t.transactions, t.feed_records, t.feed_responses)
+
+
+def withdrawn_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored sales that the publisher has withdrawn or replaced."""
+    t = tables(spark, base_dir)
+    return revisions.withdrawn_sales(t.transactions, t.feed_records, t.feed_responses)
+
+
+def quality_adjusted_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly condominium price index of each prefecture, adjusted for the mix of sales."""
+    t = tables(spark, base_dir)
+    return price_index.quality_adjusted_index(t.transactions, t.data_quality_flags)
+
+
 def latest_available_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
     from parcelytics.plans.loading import latest_published_quarter
 

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from parcelytics.llm.encoders import WordEncoder
 from parcelytics.llm.shared import read, stored, texts
-from parcelytics.llm.word_tokens import WordEncoder
 
 IDS_PER_RUN = 4_000_000
 RUN_COLUMNS = "part int, run int, doc_ids array<long>, lengths array<int>, rests array<struct<length: int, n: long>>, ids binary"

@@ -9,20 +9,17 @@ offset, instead of a table of 64-bit offsets.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
-from itertools import compress, count, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from parcelytics.llm.encoders import ByteLevelEncoder
 from parcelytics.llm.shared import read, texts
 from parcelytics.sources.store import new_run_dir
 
@@ -32,9 +29,6 @@ FILE_COLUMNS = (
 )
 SAMPLE_EVERY = 64
 IDS_PER_FILE = 4_000_000
-MEMO_ENTRIES = 1_000_000  # about 200 bytes each, and up to twice as many are held
-SPACE = "\u0120"  # how byte-level vocabularies write a space
-LETTERS = regex.compile(r" ?\p{L}+")
 
 
 class EliasFano:
@@ -78,76 +72,6 @@ class EliasFano:
         return (ones - np.arange(self.n) << self.low_width) + self._lows(0, self.n)
 
 
-class ByteLevelEncoder:
-    """Encode texts with a byte-level BPE tokenizer, remembering the ids of frequent words.
-
-    Such a tokenizer never merges across a space that stands before a visible character, nor from
-    a word's letters into what follows them, so those pieces can be encoded on their own. Words
-    not met for a long while are forgotten.
-    """
-
-    def __init__(self, path: str, id_bytes: int):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.code = "H" if id_bytes == 2 else "I"
-        self.after_space = [False] * self.tokenizer.get_vocab_size()
-        for token, i in self.tokenizer.get_vocab().items():
-            self.after_space[i] = token.startswith(SPACE)
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _learn(self, pieces: set[str]) -> None:
-        recent, older = self.recent, self.older
-        new, parts = set(), []
-
-        def need(piece: str) -> None:
-            if piece not in recent:
-                if piece in older:
-                    recent[piece] = older[piece]
-                else:
-                    new.add(piece)
-
-        for piece in pieces:
-            if piece in older:
-                recent[piece] = older[piece]
-            elif piece[1:].isalnum() or not (letters := LETTERS.match(piece)) or letters.end() == len(piece):
-                new.add(piece)
-            else:
-                parts.append((piece, piece[:letters.end()], piece[letters.end():]))
-        for _, head, tail in parts:
-            need(head)
-            need(tail)
-        if new:
-            self._encode_new(new)
-        for piece, head, tail in parts:
-            recent[piece] = recent[head] + recent[tail]
-
-    def _encode_new(self, pieces: set[str]) -> None:
-        """Encode pieces; words with a space before them as one text, which is faster than one by one."""
-        words = [piece for piece in pieces if piece[:1] == " " and piece[1:].isalnum()]
-        others = [*pieces.difference(words)]
-        joined, *apart = self.tokenizer.encode_batch_fast(["".join(words), *others], add_special_tokens=False)
-        ids = array(self.code, joined.ids)
-        data = ids.tobytes()
-        # Only the first token of such a word can start with a space.
-        starts = compress(count(0, ids.itemsize), map(self.after_space.__getitem__, ids))
-        for piece, (start, end) in zip(words, pairwise([*starts, len(data)]), strict=True):
-            self.recent[piece] = data[start:end]
-        for piece, found in zip(others, apart, strict=True):
-            self.recent[piece] = array(self.code, found.ids).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        if len(self.recent) > MEMO_ENTRIES:
-            self.recent, self.older = {}, self.recent
-        pieces = re.split(r" (?=\S)", text) if re.search(r" (?:\s|$)", text) else text.split(" ")
-        pieces[1:] = [" " + p for p in pieces[1:]]
-        if missing := {*filterfalse(self.recent.__contains__, pieces)}:
-            self._learn(missing)
-        return b"".join(map(self.recent.__getitem__, pieces))
-
-
 _ENCODERS: dict[tuple[str, int], ByteLevelEncoder] = {}
 
 

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from parcelytics.llm import hard_negatives, packing, spectrum, whitening, word_tokens
+from parcelytics.llm import encoders, hard_negatives, packing, spectrum, whitening
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ROW = "id long, label int, vector array<long>, size int, rank int, place string, n int, tile string"
@@ -163,9 +163,9 @@ def test_packed_pieces_hold_the_tokenizers_ids(spark, corpus, odd_texts, monkeyp
     assert packing.pack(corpus(), TOKENIZER).count() == 0
 
 
-def test_forgotten_words_are_learned_again(monkeypatch):
-    monkeypatch.setattr(word_tokens, "WORDS", 3)
-    monkeypatch.setattr(word_tokens, "PIECES", 2)
-    encoder = word_tokens.WordEncoder(TOKENIZER, 2)
-    for text in ["a b c d e", "a b, f's", "", "c Don't 12", "a b c d e"] * 2:
+@pytest.mark.parametrize(("kind", "file"), [(encoders.WordEncoder, "word_bpe_49k.json"), (encoders.ByteLevelEncoder, "byte_bpe_50k.json")])
+def test_forgotten_words_are_learned_again(monkeypatch, kind, file):
+    monkeypatch.setattr(encoders, "MEMORY", 3)
+    encoder = kind(os.path.join(os.environ["TOKENIZER_DIR"], file), 2)
+    for text in ["a b c d e", "a b, f's", "", " ", "c Don't 12", "End.\n\nNext  x \n y\tz", "a b c d e"] * 2:
         assert np.frombuffer(encoder.encode(text), "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids

@@ -88,17 +88,22 @@ def route(supply: dict[tuple, int], quota: dict[str | None, int], copies: int) -
     return {p: sum(edges[e ^ 1][1] for e in out[0] if edges[e][0] == number[p]) for p in supply}
 
 
+ADDED = ("size", "source_size", "target", "copies")
+INTERNAL = ("sources", "_pattern", "_order", "_all", "_more", "_last", "_first")
+
+
 def mix(documents: DataFrame, sources: Column, weights: Callable[[int], float], share: float = 1.5, copies: int = 2, seed: int = 7) -> DataFrame:
     """Add ``size`` (words), ``sources``, ``source_size``, ``target`` and ``copies`` (0 or more) to each document.
 
     ``sources`` is an array of the sources that a document belongs to; null is a source like any
     other. ``weights`` gives the weight of the i-th source by code point, null last. source_size
     and target are those of a document's first source. Null texts have size 0. Repeated rows
-    share their fate. The same rows and ``seed`` always give the same mix. The driver sees one
-    row for each combination of sources.
+    share their fate. The same rows and ``seed`` always give the same mix. Columns of ``documents``
+    that are named like an added one are replaced. The driver sees one row for each combination of sources.
     """
     own = F.coalesce(sources, F.array(F.lit(None).cast("string")))
-    sized = documents.select("*", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+    kept = [c for c in documents.columns if c not in {*ADDED, *INTERNAL}]
+    sized = documents.select(*kept, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                              F.to_json(F.array_sort(F.array_distinct(own))).alias("_pattern"),
                              F.xxhash64(F.lit(seed), "doc_id", "text").alias("_order"))
     slim = stored(sized.select("_pattern", "_order", "size"), "sizes").withColumn("_slice", F.shiftrightunsigned("_order", 64 - CUT_BITS))
@@ -130,7 +135,7 @@ def mix(documents: DataFrame, sources: Column, weights: Callable[[int], float],
     mixed = sized.join(F.broadcast(plan), "_pattern")
     place = F.col("_order").bitwiseXOR(F.lit(-(1 << 63)))
     extra = (F.col("_more") > 0) & (F.when(F.col("_last").isNotNull(), place <= F.col("_last")).otherwise(place < F.col("_first")))
-    return mixed.withColumn("copies", F.col("_all") + F.coalesce(extra, F.lit(False)).cast("int")).drop("_pattern", "_order", "_all", "_more", "_last", "_first")
+    return mixed.withColumn("copies", F.col("_all") + F.coalesce(extra, F.lit(False)).cast("int")).select(*kept, *ADDED)
 
 
 def cycling_weights(i: int) -> float:

@@ -96,7 +96,7 @@ def train(documents: DataFrame, labels: DataFrame, how: Training = Training()) -
     def drawn(ids: DataFrame, most: int, toxic: bool) -> DataFrame:
         return ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("toxic", F.lit(toxic))
 
-    with_text = documents.where("text is not null and doc_id is not null")
+    with_text = documents.where("text is not null and doc_id is not null").select("doc_id", "text")
     sample = stored(drawn(marked.where("toxic = 1"), how.toxic_texts, True).union(drawn(documents.where("doc_id is not null"), how.unlabelled_texts, False)), "sample")
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -142,6 +142,31 @@ def test_elias_fano_selects_any_offset():
         assert code.all().tolist() == offsets.tolist() == [code.select(i) for i in range(300)]
 
 
+def test_columns_named_like_added_ones_do_no_harm(spark):
+    rows = [(i, "a b c" if i % 4 else "a zuzzag c", "s", 1, "x", 9, 9, 9) for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, toxic int, target string, copies int, size int, _order int")
+    mixed = source_mixing.mix_by_source(documents)
+    assert mixed.agg(F.sum("size"), F.max("copies")).first()[:] == (120, 2)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0), "x") for i in range(40)], "doc_id long, toxic int, text string")
+    assert toxicity.score(documents, toxicity.train(documents, labels)).count() == 40
+
+
+def test_pipeline_judges_rows_without_or_with_shared_ids(spark, data_root):
+    rng = random.Random(9)
+    benchmark = spark.read.parquet(str(data_root / "sf0.001" / "benchmark.parquet")).where("text is not null").first()["text"]
+    one, two, three = (text(rng, 90, "abcdefgh") for _ in range(3))
+    columns = "doc_id long, text string, lang string, source string, n_chars long, size string, copies string"
+    rows = [(None, one), (None, one), (5, two), (5, three), (5, two), (6, f"{three} {benchmark}"), (None, benchmark), (7, "12 !?"), (None, None)]
+    documents = spark.createDataFrame([(i, t, "en", "web", 1, f"own {i}", None) for i, t in rows], columns)
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        documents = stage(spark, documents, str(data_root / "sf0.001"))
+        assert documents.columns == [c.split()[0] for c in columns.split(", ")], name
+        assert stage(spark, documents.limit(0), str(data_root / "sf0.001")).count() == 0
+    assert sorted((r["doc_id"] or 0, r["text"], r["size"]) for r in documents.collect()) == sorted([(0, one, "own None"), (5, two, "own 5"), (5, three, "own 5")])
+    mixed = corpus_pipeline.STAGES[3][1](spark, documents, "")
+    assert mixed.columns == documents.columns and {r["size"] for r in mixed.collect()} <= {"own None", "own 5"}
+
+
 def test_pipeline_on_odd_documents(spark, data_root, tmp_path):
     docs = spark.read.parquet(str(data_root / "odd" / "documents.parquet"))
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept
 and ``sf_dir`` the folder with the other tables. All but the last return the columns of
-``documents``. A document without an id cannot be named in a finding, so findings never remove it.
+``documents``. Findings name a document by a hash of its id and text, so documents without an id, or
+different ones that share an id, are judged each on its own.
 """
 
 from __future__ import annotations
@@ -18,34 +19,43 @@ from parcelytics.llm.source_mixing import mix_by_source
 from parcelytics.llm.token_output import tokenized_corpus
 
 
+def key() -> F.Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with their keys as ids."""
+    return docs.withColumn("doc_id", key())
+
+
 def without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Leave out the documents whose ids are in ``found``, a small table beside the texts."""
-    return docs.join(stored(found.select("doc_id").distinct(), "left_out"), "doc_id", "left_anti").select(docs.columns)
+    """Leave out the documents whose keys are in ``found``, a small table beside the texts."""
+    return docs.join(stored(found.select(F.col("doc_id").alias("found_key")).distinct(), "left_out"), key() == F.col("found_key"), "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised."""
-    return without(docs, identify(docs, train(docs)).where(F.col("lang_pred") == UNKNOWN))
+    return without(docs, identify(keyed(docs), train(docs)).where(F.col("lang_pred") == UNKNOWN))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; of repeated rows, one."""
-    groups = near_duplicates(docs, shingle=4, distance=4)
+    """Keep one document of each near-duplicate group, that with the smallest key; of repeated rows, one."""
+    groups = near_duplicates(keyed(docs), shingle=4, distance=4)
     kept = without(docs, groups.where("doc_id != component_id"))
-    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    repeated = stored(kept.groupBy(key().alias("repeated_key")).count().where("count > 1").select("repeated_key"), "repeated")
+    same = key() == F.col("repeated_key")
+    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table."""
-    return without(docs, leaks(docs, read(spark, sf_dir, "benchmark")))
+    return without(docs, leaks(keyed(docs), read(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights: a document appears as often as the mix takes it."""
-    mixed = mix_by_source(docs).where("copies > 0")
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    mixed = mix_by_source(docs.select("doc_id", "text", "source", F.struct("*").alias("document"))).where("copies > 0")
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

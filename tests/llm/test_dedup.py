@@ -146,6 +146,23 @@ def test_chains_prefer_matches_in_order():
     assert (0, 15, 100, 115) in passage_matching.chains(x, y, how)
 
 
+def test_chains_are_worth_as_much_as_the_best_ones():
+    """The highest value over all ways to follow matches, with the cost of the words between."""
+    how, rng = passage_matching.Matching(gap=10_000), np.random.default_rng(3)
+    for _ in range(60):
+        m = int(rng.integers(1, 25))
+        x, y, n = np.sort(rng.integers(0, 80, m)), rng.integers(0, 80, m), rng.integers(4, 12, m)
+        value = n.astype(float)
+        for j in range(m):
+            for i in range(j):
+                if x[i] + n[i] - 3 <= x[j] and y[i] + n[i] - 3 <= y[j]:
+                    value[j] = max(value[j], n[j] + value[i] - how.gap_cost * (x[j] - x[i] - n[i] + y[j] - y[i] - n[i]))
+        found = [*passage_matching.chains(x, y, how, n).values()]
+        assert sorted(i for path in found for i in path) == list(range(m))
+        worth = max(sum(n[p]) - how.gap_cost * sum(x[b] - x[a] - n[a] + y[b] - y[a] - n[a] for a, b in zip(p, p[1:])) for p in found)
+        assert abs(worth - value.max()) < 1e-9
+
+
 def test_parts_of_a_long_chain_are_found(spark, corpus):
     """A passage next to own words and another shared phrase: the whole is too little alike, the passage is not."""
     rng = random.Random(8)

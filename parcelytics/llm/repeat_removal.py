@@ -52,44 +52,53 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     docs = texts(documents, F.col("doc_id").cast("long").alias("doc_id"))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def dealt(keys: np.ndarray, ids: np.ndarray, part: np.ndarray) -> pa.Table:
+        """One row for each part, with its keys and ids end to end."""
+        order = np.argsort(part, kind="stable")
+        keys, ids = keys[order], ids[order]
+        edges = np.searchsorted(part[order], np.arange(parts + 1))
+        filled = np.flatnonzero(np.diff(edges))
+        return pa.table([pa.array(filled), *(pa.array([v[edges[p]:edges[p + 1]].tobytes() for p in filled], pa.binary()) for v in (keys, ids))], names=["part", "keys", "ids"])
+
+    def sorted_by(table: pa.Table, first: str, second: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both columns of packed numbers in the order of the first, and where its values begin."""
+        a, b = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in (first, second))
+        order = np.argsort(a, kind="stable")
+        a, b = a[order], b[order]
+        return a, b, np.flatnonzero(np.concatenate([[True], a[1:] != a[:-1]])) if len(a) else np.empty(0, np.int64)
+
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The hashes of a batch, put together by the part that will compare them."""
         for batch in batches:
             found = [np.unique(stretches(text or b"", length)[0]) for text in batch.column("text").to_pylist()]
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in found])
             keys = np.concatenate([*found, np.empty(0, np.int64)])
-            part = (keys.view(np.uint64) >> np.uint64(20)) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            keys, ids, part = keys[order], ids[order], part[order]
-            edges = np.searchsorted(part, np.arange(parts + 1))
-            filled = np.flatnonzero(np.diff(edges))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(filled), *(pa.array([v[edges[p]:edges[p + 1]].tobytes() for p in filled], pa.binary()) for v in (keys, ids))], names=["part", "keys", "ids"])
+            yield from dealt(keys, ids, (keys.view(np.uint64) >> np.uint64(20)) % np.uint64(parts)).to_batches()
 
     def repeated(table: pa.Table) -> pa.Table:
-        """Which hashes of which documents also occur in another."""
-        keys, ids = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("keys", "ids"))
-        order = np.argsort(keys, kind="stable")
-        keys, ids = keys[order], ids[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        """Which hashes of which documents also occur in another, put together by parts of the documents."""
+        keys, ids, starts = sorted_by(table, "keys", "ids")
         shared = np.repeat(np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts), np.diff(np.append(starts, len(keys))))
         keys, ids = keys[shared], ids[shared]
-        order = np.argsort(ids, kind="stable")
-        keys, ids = keys[order], ids[order]
-        starts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else np.empty(0, int)
+        mixed = ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return dealt(keys, ids, (mixed >> np.uint64(32)) % np.uint64(parts))
+
+    def by_document(table: pa.Table) -> pa.Table:
+        ids, keys, starts = sorted_by(table, "ids", "keys")
         return pa.table({"doc_id": pa.array(ids[starts], pa.int64()),
-                         "keys": pa.array([keys[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(keys)], strict=True)] if len(ids) else [], pa.binary())})
+                         "keys": pa.array([keys[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(keys)], strict=True)], pa.binary())})
 
     known = docs.where("doc_id is not null")
-    shared = known.mapInArrow(hashes, "part long, keys binary, ids binary").groupBy("part").applyInArrow(repeated, "doc_id long, keys binary")
-    shared = stored(shared.groupBy("doc_id").agg(F.collect_list("keys").alias("keys")), "shared_hashes")
+    packed = "part long, keys binary, ids binary"
+    shared = known.mapInArrow(hashes, packed).groupBy("part").applyInArrow(repeated, packed)
+    shared = stored(shared.groupBy("part").applyInArrow(by_document, "doc_id long, keys binary"), "shared_hashes")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys, begins, found = [], [], [], []
             for doc_id, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "keys")), strict=True):
                 key, start, end = stretches(text, length)
-                at = np.isin(key, np.frombuffer(b"".join(wanted), np.int64))
+                at = np.isin(key, np.frombuffer(wanted, np.int64))
                 ids.append(np.full(at.sum(), doc_id))
                 keys.append(key[at])
                 begins.append(start[at])

@@ -80,7 +80,7 @@ def main(argv: list[str] | None = None) -> int:
             result = loading.load_history(store, args.start_year, _csv(args.prefectures)).checkpoint()
             loading.refresh_fx_rates(store, args.start_year, args.as_of)
         elif args.mode == "files":
-            files = landed_texts(spark, args.landing) if args.landing else None
+            files = landed_texts(spark.read, args.landing) if args.landing else None
             result = loading.load_landed_files(store, files, args.prefecture, args.year)
         elif args.mode == "incremental":
             result = loading.load_incremental(store, args.as_of)
@@ -96,7 +96,7 @@ def main(argv: list[str] | None = None) -> int:
         quality.quality_report(sales, flags, args.view).show(truncate=False)
         quality.quality_by_issue(sales, flags, args.view).show(truncate=False)
     elif args.command == "monthly":
-        monthly_update(store, landed_texts(spark, args.landing) if args.landing else None).show(2000, truncate=False)
+        monthly_update(store, landed_texts(spark.read, args.landing) if args.landing else None).show(2000, truncate=False)
     elif args.command == "summaries":
         for name, path in maintenance.write_summaries(store).items():
             print(f"{name}\t{path}")

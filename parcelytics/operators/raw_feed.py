@@ -7,8 +7,9 @@ fingerprint covers its fields as written, and a file counts only if it is one wh
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from parcelytics.sources.schemas import RAW_FIELDS
 
@@ -76,6 +77,11 @@ def file_records(parsed: DataFrame) -> DataFrame:
         F.col("_r").isNotNull()).select(*[c for c in parsed.columns if c != "records"], "record_pos", *[F.col(f"_r.{f}").alias(f) for f in RAW_FIELDS])
 
 
+def as_landed(parsed: DataFrame) -> DataFrame:
+    """The records of :func:`parsed_files` as loads take them, each file standing for a response."""
+    return file_records(parsed).withColumnsRenamed({"file_id": "response_id", "path": "file_path"})
+
+
 def read_raw_feed(files: DataFrame) -> DataFrame:
     """Raw feed records of all readable files: every field as text, blank ones kept, missing ones NULL."""
     return file_records(parsed_files(files)).select(
@@ -87,8 +93,14 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     return parsed_files(files).where(F.col("state") == UNREADABLE).select("file_id", "path", "landed_at")
 
 
-def landed_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The response files below ``folder`` as rows: file_id (a hash of the path), path, landed_at and body."""
-    files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
+def landed_texts(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The response files below ``folder`` as rows: file_id, path, landed_at and body.
+
+    A folder ``response_id=`` in the path gives the id, else a hash of the path; a folder
+    ``landed_at=``, in microseconds since 1970, gives the arrival, else the time of the file.
+    """
     path = F.col("_metadata.file_path")
-    return files.select(F.xxhash64(path).alias("file_id"), path.alias("path"), F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("body"))
+    own_id, landed = (request_value(path, name).try_cast("long") for name in ("response_id", "landed_at"))
+    return reader.option("recursiveFileLookup", True).text(folder, wholetext=True).select(
+        F.coalesce(own_id, F.xxhash64(path)).alias("file_id"), path.alias("path"),
+        F.coalesce(F.timestamp_micros(landed), F.col("_metadata.file_modification_time")).alias("landed_at"), F.col("value").alias("body"))

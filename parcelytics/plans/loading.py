@@ -149,8 +149,7 @@ def load_landed_files(store: TableStore, files: DataFrame | None = None, prefect
         if value is not None:
             parsed = parsed.where(F.col(column) == value)
     parsed = parsed.checkpoint()
-    landed = raw_feed.file_records(parsed).withColumnsRenamed({"file_id": "response_id", "path": "file_path"})
-    result = load_batch(store, landed, f"files-{prefecture or 'all'}-{year or 'all'}")
+    result = load_batch(store, raw_feed.as_landed(parsed), f"files-{prefecture or 'all'}-{year or 'all'}")
     seen = result.checked.groupBy(F.col("response_id").alias("file_id")).agg(
         F.count(F.lit(1)).alias("fetched"), F.count_if(F.size("reasons") > 0).alias("rejected"))
     new = result.appended.groupBy(F.col("response_id").alias("file_id")).agg(F.count(F.lit(1)).alias("new"))

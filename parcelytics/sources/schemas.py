@@ -7,7 +7,6 @@ the scan instead of producing silently different numbers downstream.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -92,9 +91,6 @@ FEED_RECORDS = StructType(
     + list(RAW_RECORD.fields)
 )
 
-# One landed response file as the feed publishes it: {"data": [record, ...]}.
-FEED_FILE = StructType([StructField("data", ArrayType(RAW_RECORD), True)])
-
 DATA_QUALITY_FLAGS = _struct(
     ("id", L, False),
     ("transaction_id", L, False),

@@ -1,8 +1,8 @@
 """Streaming load: pick up newly landed feed files and append only unseen sales.
 
-The feed lands one JSON document per response, ``{"data": [record, ...]}``, under
-``<landing>/prefecture_code=../request_year=../request_quarter=../response_id=../``. Request
-values come from the folder names and the arrival time from the file's modification time.
+The feed lands one JSON document per response, ``{"data": [record, ...]}``, in folders that name the
+request and, if the fetcher knows it, the arrival (see :func:`raw_feed.landed_texts`). Files are read
+as strictly as in the batch loads.
 
 Each micro-batch runs the same :func:`load_batch` as the batch loads, so records are typed,
 checked, deduplicated first-wins and appended. There is no watermark: the publisher revises
@@ -15,55 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from parcelytics.operators import raw_feed
 from parcelytics.plans.loading import load_batch
-from parcelytics.sources.schemas import FEED_FILE, RAW_FIELDS
 from parcelytics.sources.store import TableStore
 
-LANDING_PARTITIONS = (
-    StructField("prefecture_code", StringType()),
-    StructField("request_year", IntegerType()),
-    StructField("request_quarter", IntegerType()),
-    StructField("response_id", LongType()),
-)
-LANDING_SCHEMA = StructType(list(FEED_FILE.fields) + list(LANDING_PARTITIONS))
-
-
-def landed_file_records(files: DataFrame) -> DataFrame:
-    """Records of landed response files, with request values, file path and arrival time."""
-    return files.select(
-        "response_id",
-        "prefecture_code",
-        "request_year",
-        "request_quarter",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.posexplode("data").alias("record_pos", "r"),
-    ).select(
-        "response_id",
-        F.col("record_pos").cast("int").alias("record_pos"),
-        *[F.col(f"r.{f}").alias(f) for f in RAW_FIELDS],
-        "file_path",
-        "prefecture_code",
-        "request_year",
-        "request_quarter",
-        "landed_at",
-    )
-
-
-def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Batch read of every landed response file (for backfills and checks)."""
-    files = spark.read.schema(LANDING_SCHEMA).option("multiLine", True).json(landing_dir)
-    return landed_file_records(files)
-
-
 def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of landed response files, oldest first, with an explicit schema."""
-    reader = spark.readStream.schema(LANDING_SCHEMA).option("multiLine", True)
+    """Streaming read of the records of landed response files, oldest files first."""
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return landed_file_records(reader.json(landing_dir))
+    return raw_feed.as_landed(raw_feed.parsed_files(raw_feed.landed_texts(reader, landing_dir)))
 
 
 def start_stream_ingest(

@@ -40,6 +40,8 @@ def test_stream_appends_unseen_sales_across_restarts(spark, data_root):
                                       _record("13103", "Beta", "1,200", area="2")], now - 300)
     _land(landing, "13", 2024, 0, 2, [_record("13103", "Alpha", "50000000", plan="3LDK"),  # same sale, later revision
                                       _record("99999", "Gamma", "100", year="Heisei 10 (1998)")], now - 200)
+    with open(f"{landing}/prefecture_code=13/request_year=2024/cut_off.json", "w") as fh:
+        fh.write(json.dumps({"data": [_record("13103", "Omega", "70000000")]})[:-2])
     start_stream_ingest(store, landing).awaitTermination()
     first = {r["source_hash"]: r for r in streamed_sales(store).collect()}
     assert len(first) == 2

@@ -18,7 +18,9 @@ from itertools import compress, count, filterfalse
 import regex
 
 #: Words and pieces kept in memory, each at about 150 bytes; up to twice as many are held.
-MEMORY = 400_000
+MEMORY = 650_000
+#: A word that ends in one of these mostly is a piece followed by another.
+STOPS = {",", ".", ":", ";", "!", "?"}
 
 
 class Encoder:
@@ -64,7 +66,7 @@ class Encoder:
                 recent[word] = older[word]
             elif self.is_piece(word):
                 new.add(word)
-            elif (pieces := self.cut(word)) is None:
+            elif (pieces := [word[:-1], word[-1]] if word[-1:] in STOPS and self.is_piece(word[:-1]) else self.cut(word)) is None:
                 recent[word] = self._whole(word)
             else:
                 cut.append((word, pieces))
@@ -106,7 +108,7 @@ class WordEncoder(Encoder):
         return re.split("[^\\S\x1c-\x1f]+", text) if re.search("[\x1c-\x1f]", text) else text.split()
 
     def is_piece(self, word: str) -> bool:
-        return word.isascii() and word.isalpha() and word.islower()
+        return word.isalpha() and word.isascii() and word.islower()
 
     def cut(self, word: str) -> list[str] | None:
         if self.special(word) or not (word.isascii() or unicodedata.is_normalized("NFC", word)):

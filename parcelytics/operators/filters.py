@@ -98,9 +98,18 @@ def critical_flags(flags: DataFrame) -> DataFrame:
     )
 
 
+# So many ids take some 100 MB in each executor. More are joined by a shuffle.
+MOST_SENT_IDS = 5_000_000
+
+
 def critical_sales(sales: DataFrame, flags: DataFrame) -> DataFrame:
-    """The stored sales behind critical flags: a small part of all sales."""
-    return sales.join(critical_flags(flags), "id", "left_semi")
+    """The stored sales behind critical flags: a small part of all sales.
+
+    The flags are counted first. Unless there are very many, their ids are sent to the sales, which
+    then stay where they are.
+    """
+    ids = critical_flags(flags)
+    return sales.join(F.broadcast(ids) if ids.count() <= MOST_SENT_IDS else ids, "id", "left_semi")
 
 
 def less_critical(sales: DataFrame, critical: DataFrame, condition: Column) -> DataFrame:

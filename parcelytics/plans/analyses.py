@@ -20,6 +20,7 @@ from parcelytics.operators import (
     filters,
     ingest,
     insights,
+    integrity,
     market,
     price_index,
     quality,
@@ -398,6 +399,17 @@ def read_raw_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_feed.read_raw_feed(tables(spark, base_dir).landed_files)
 
 
+def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Broken references and repeated keys of the stored tables."""
+    return integrity.check_constraints(TableStore(spark, base_dir).read)
+
+
+def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales priced far from similar ones nearby."""
+    t = tables(spark, base_dir)
+    return quality.price_outliers(t.transactions, t.data_quality_flags)
+
+
 def sale_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Descriptive fields that the publisher has revised since a sale was stored."""
     t = tables(spark, base_dir)

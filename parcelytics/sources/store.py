@@ -72,9 +72,11 @@ class _Fs:
         p, fs = self._path(path)
         return bool(fs.exists(p))
 
-    def modified(self, path: str) -> int:
+    def state(self, path: str) -> tuple[int, int, int]:
+        """Time of the last change of a file or folder, and the number and length of all files below it."""
         p, fs = self._path(path)
-        return fs.getFileStatus(p).getModificationTime()
+        inside = fs.getContentSummary(p)
+        return fs.getFileStatus(p).getModificationTime(), inside.getFileCount(), inside.getLength()
 
     def children(self, path: str) -> list[str]:
         p, fs = self._path(path)
@@ -154,7 +156,7 @@ class TableStore:
 
     def state(self, *names: str) -> tuple:
         """What the named tables are made of now; differs once a job or a publisher changes one."""
-        return tuple((p, self._fs.modified(p)) for name in names for p in self.current_paths(name))
+        return tuple((p, *self._fs.state(p)) for name in names for p in self.current_paths(name))
 
     # -- reads -------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from parcelytics.functions.stats import group_stats
-from parcelytics.operators import market, valuation
+from parcelytics.operators import filters, market, valuation
 from parcelytics.operators.filters import SaleFilter
 from parcelytics.plans import analyses, loading
 from parcelytics.sources.store import TableStore, open_store
@@ -143,6 +143,30 @@ def test_quality_filter_never_shuffles_sales_by_id(spark, data_root, name):
     assert "hashpartitioning(transaction_year" in plan and "hashpartitioning(id" not in plan
 
 
+def test_critical_sales_are_found_where_they_lie(spark, data_root, monkeypatch):
+    t = analyses.tables(spark, str(data_root / "sf0.01"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = filters.critical_sales(t.transactions, t.data_quality_flags)
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(filters, "MOST_SENT_IDS", 0)
+        shuffled = filters.critical_sales(t.transactions, t.data_quality_flags)
+        assert "Exchange hashpartitioning(id" in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == shuffled.count() > 0 == found.exceptAll(shuffled).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_file_added_inside_a_partition_changes_the_state(spark, tmp_path):
+    rows = spark.range(4).withColumn("transaction_year", F.lit(2024))
+    rows.write.partitionBy("transaction_year").parquet(str(tmp_path / "transactions.parquet"))
+    store = TableStore(spark, str(tmp_path))
+    before = store.state("transactions")
+    rows.drop("transaction_year").write.mode("append").parquet(str(tmp_path / "transactions.parquet" / "transaction_year=2024"))
+    assert store.state("transactions") != before == before
+
+
 def test_analysis_plans_push_filters_and_use_no_python(spark, data_root):
     t = analyses.tables(spark, str(data_root / "sf0.01"))
     plan = market.price_trends_quarterly(t.transactions, t.data_quality_flags)._jdf.queryExecution().executedPlan().toString()

@@ -40,9 +40,13 @@ class Encoder:
         self.plain = Tokenizer.from_str(json.dumps(plain))
         self.line_end = self.plain.encode("\n", add_special_tokens=False).ids[0]
         self.code, self.id_bytes = "H" if id_bytes == 2 else "I", id_bytes
+        self.memory = MEMORY
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        self.recent, self.older = {}, {}
+
     def words(self, text: str) -> list[str]:
         """Cut a text where no piece reaches across."""
         raise NotImplementedError
@@ -89,7 +93,7 @@ class Encoder:
             recent[word] = b"".join([recent[piece] for piece in pieces])
 
     def encode(self, text: str) -> bytes:
-        if len(self.recent) > MEMORY:
+        if len(self.recent) > self.memory:
             self.recent, self.older = {}, self.recent
         words = self.words(text)
         if missing := {*filterfalse(self.recent.__contains__, words)}:

@@ -75,13 +75,18 @@ class EliasFano:
 _ENCODERS: dict[tuple[str, int], ByteLevelEncoder] = {}
 
 
-def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int = 0) -> None:
+#: Words that frugal tasks keep in memory.
+FEW_WORDS = 150_000
+
+
+def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int = 0, frugal: bool = False) -> None:
     """Encode whole texts in ascending ``doc_id`` order into token files in ``folder``.
 
     ``tokenizer`` is the path of a byte-level BPE file of the tokenizers library that every
     executor can read. A null text counts as empty; every document, empty ones too, ends with
     ``end_id``. Rows without an id come first, and rows that share one stand side by side, in the
-    order of their texts. Other columns are ignored.
+    order of their texts. Other columns are ignored. With ``frugal``, tasks remember fewer words and
+    leave none behind, which takes longer but spares the memory that other stages of a job need.
     """
     from tokenizers import Tokenizer
 
@@ -90,6 +95,8 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = (tokenizer, size)
         encoder = _ENCODERS.get(key) or _ENCODERS.setdefault(key, ByteLevelEncoder(*key))
+        if frugal:
+            encoder.memory = FEW_WORDS
         end = end_id.to_bytes(size, "little")
         part, before_ids, before_docs = TaskContext.get().partitionId(), 0, 0
         ids, doc_ids, lengths, held = [], [], [], 0
@@ -113,6 +120,8 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int
                     ids, doc_ids, lengths, held = [], [], [], 0
         if doc_ids:
             yield file()
+        if frugal:
+            encoder.forget()
 
     ordered = texts(documents, F.col("doc_id").cast("long").alias("doc_id")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(encode, FILE_COLUMNS).write.parquet(folder)
@@ -152,11 +161,11 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = False) -> Dat
     return files.join(F.broadcast(bases), "part").mapInArrow(decode, result)
 
 
-def tokenized_corpus(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def tokenized_corpus(documents: DataFrame, tokenizer: str | None = None, frugal: bool = False) -> DataFrame:
     """Write ``documents`` as token files in the shared folder and describe each from the files."""
     spark = documents.sparkSession
     folder = f"{new_run_dir(spark, 'tokens')}/files"
-    write_tokens(documents, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), folder)
+    write_tokens(documents, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), folder, frugal=frugal)
     return read_tokens(spark, folder)
 
 

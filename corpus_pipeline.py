@@ -60,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files and list every document's place in them."""
-    return tokenized_corpus(docs)
+    return tokenized_corpus(docs, frugal=True)
 
 
 STAGES = [

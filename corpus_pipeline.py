@@ -23,8 +23,17 @@ def key() -> F.Column:
     return F.xxhash64("doc_id", "text")
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand fewer texts at a time to Python, which keeps the memory that executors need beside their heap small."""
+    spark.conf.set(BATCH_ROWS, min(1000, int(spark.conf.get(BATCH_ROWS))))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """The documents with their keys as ids."""
+    small_batches(docs.sparkSession)
     return docs.withColumn("doc_id", key())
 
 
@@ -60,6 +69,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files and list every document's place in them."""
+    small_batches(spark)
     return tokenized_corpus(docs, frugal=True)
 
 

@@ -36,3 +36,11 @@ def test_prices_far_from_their_peers(spark):
     assert [(r["id"], r["peers"], r["peer_median"]) for r in found] == [(90, 42, 1195.0), (91, 42, 1195.0)]
     assert found[0]["score"] < -3.5 and found[1]["score"] > 3.5
     assert quality.price_outliers(rows(spark, "transactions", *sales, *odd), flags, min_peers=43).count() == 0
+
+
+def test_outliers_need_no_more_than_two_passes_over_the_sales(spark, tmp_path):
+    # Every further join sends another table through the driver.
+    rows(spark, "transactions", *(sale(i) for i in range(9))).write.parquet(f"{tmp_path}/sales")
+    found = quality.price_outliers(spark.read.parquet(f"{tmp_path}/sales"), rows(spark, "data_quality_flags"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") <= 3 and plan.count("parquet") <= 2

@@ -44,3 +44,13 @@ def test_outliers_need_no_more_than_two_passes_over_the_sales(spark, tmp_path):
     found = quality.price_outliers(spark.read.parquet(f"{tmp_path}/sales"), rows(spark, "data_quality_flags"))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") <= 3 and plan.count("parquet") <= 2
+
+
+def test_keys_of_large_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "ROWS_A_TASK", 10)
+    sales = [sale(i % 95, source_hash=str(i), municipality_code=None) for i in range(100)]
+    tables = {"transactions": sales, "prefectures": [{"code": "13", "name_ja": "東京都", "name_en": "Tokyo"}],
+              "data_quality_flags": [{"id": 1, "transaction_id": 99, "issue_code": "a"}, {"id": 2, "transaction_id": 5, "issue_code": "a"}]}
+    found = integrity.check_constraints(lambda name: rows(spark, name, *tables.get(name, ())))
+    assert "10), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("data_quality_flags.transaction_id missing", "99", 1), *(("transactions.id repeated", str(i), 2) for i in range(5))]

@@ -6,9 +6,10 @@ import random
 from decimal import Decimal
 from statistics import median
 
+import numpy as np
 from tables import rows, sale
 
-from parcelytics.functions.stats import matched_medians, real_medians
+from parcelytics.functions.stats import matched_medians, range_medians, real_medians
 from parcelytics.operators import valuation
 
 
@@ -61,6 +62,13 @@ def test_real_medians_with_ties_and_null_groups(spark):
     assert {r["k"]: (r["n"], r["median"]) for r in found} == {"a": (4, 0.5), None: (2, 1.5 * 2**-41), "b": (2, 3.25)}
 
 
+def test_range_medians_equal_those_of_each_range():
+    rng = np.random.default_rng(0)
+    values, start = rng.choice([0, 7, 300, *rng.integers(0, 50_000_000, 40)], 500), rng.integers(0, 499, 200)
+    end = rng.integers(start + 1, 501)
+    assert range_medians(values, start, end).tolist() == [median(values[a:b].tolist()) for a, b in zip(start, end, strict=True)]
+
+
 def test_backtest_by_hand(spark):
     area = {"area_m2": Decimal(50)}
     earlier = [sale(i, transaction_year=y, unit_price=p, **area) for i, (y, p) in enumerate([(2021, 100), (2022, 200), (2023, 400), (2020, 9), (2024, 9)])]

@@ -96,3 +96,13 @@ def test_similar_property_index_counts_the_edges_of_the_area_band(spark):
     subject = {"subject_id": 1, "municipality_code": "13103", "property_type_raw": "x", "area_m2": Decimal(50)}
     found = valuation.similar_property_index(rows(spark, "subjects", subject), sales)
     assert [tuple(r) for r in found.collect()] == [(1, 2024, 50, 5)]
+
+
+def test_tracked_values_meet_no_pair_of_subject_and_price(spark):
+    sales = rows(spark, "transactions", *(sale(i, area_m2=Decimal(50), transaction_year=2020 + i % 2, unit_price=100 + 100 * (i % 2)) for i in range(10)))
+    owned = {"municipality_code": "13103", "property_type_raw": "x", "area_m2": Decimal(50), "purchase_year": 2020, "purchase_price": 1000}
+    subjects = rows(spark, "subjects", *(owned | {"subject_id": i} for i in (1, 2)))
+    index = valuation.similar_property_index(subjects, sales)
+    # Each side is sent on once by its market; no join multiplies subjects by prices.
+    assert "Join" not in index._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r["subject_id"], r["market_change_pct"], r["estimated_value"]) for r in valuation.track_value(subjects, index, sales).collect()] == [(1, 100.0, 2000.0), (2, 100.0, 2000.0)]

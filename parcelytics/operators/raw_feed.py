@@ -73,7 +73,8 @@ def parsed_files(files: DataFrame) -> DataFrame:
 
 def file_records(parsed: DataFrame) -> DataFrame:
     """One row for each record of :func:`parsed_files`, with its file's columns and its place in the list."""
-    return parsed.select(*[c for c in parsed.columns if c != "records"], F.posexplode("records").alias("record_pos", "_r")).where(
+    # A plain explode lets Spark filter out files without records first, for which it parses every file once more.
+    return parsed.select(*[c for c in parsed.columns if c != "records"], F.posexplode_outer("records").alias("record_pos", "_r")).where(
         F.col("_r").isNotNull()).select(*[c for c in parsed.columns if c != "records"], "record_pos", *[F.col(f"_r.{f}").alias(f) for f in RAW_FIELDS])
 
 

@@ -46,22 +46,23 @@ def load_batch(
 
     ``appended`` holds the new sales (read back from the committed folder) with the batch
     columns ``response_id``, ``record_pos`` and ``request_year`` kept for reporting; ``checked``
-    is the materialised typed batch, so reports never read the feed a second time. With
+    adds the reasons to the stored typed batch, so reports never read the feed a second time. With
     ``provenance`` the record behind each new sale is also written under ``job_key`` before
     the append, so a replayed batch (which finds nothing new) keeps the earlier record.
     """
     loaded_at = loaded_at or _now()
     spark = store.spark
+    # Stored before anything else looks at it, so that landed files are parsed once.
+    typed = ingest.derive_fields(ingest.normalize_records(landed)).withColumn(
+        "request_year", F.col("transaction_year")
+    ).checkpoint()
     prefectures = store.read("prefectures")
-    new_prefs = ingest.unseen_prefectures(landed.select("prefecture_code"), prefectures)
+    new_prefs = ingest.unseen_prefectures(typed, prefectures)
     if not new_prefs.isEmpty():
         store.write_version("prefectures", prefectures.unionByName(new_prefs))
         prefectures = store.read("prefectures")
 
-    typed = ingest.derive_fields(ingest.normalize_records(landed)).withColumn(
-        "request_year", F.col("transaction_year")
-    )
-    checked = ingest.validation_reasons(typed, prefectures).checkpoint()
+    checked = ingest.validation_reasons(typed, prefectures)
     valid, rejected = ingest.split_valid(checked)
     store.write_keyed("quarantine", job_key, rejected)
 

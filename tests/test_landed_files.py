@@ -10,6 +10,7 @@ import json
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from tables import dataset, rows, sale
 
 from parcelytics import cli
@@ -132,6 +133,21 @@ def test_loading_files_reports_each_and_stores_new_sales_once(spark, tmp_path):
     assert store.read("transactions").count() == 4
 
 
+def test_a_load_reads_each_file_once(spark, tmp_path):
+    store = TableStore(spark, landed_dataset(spark, tmp_path / "data"), str(tmp_path / "warehouse"))
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(1)
+        return text
+
+    files = store.read("landed_files").withColumn("body", counted("body"))
+    result = loading.load_batch(store, raw_feed.as_landed(raw_feed.parsed_files(files)), "once")
+    assert (result.checked.count(), result.appended.count()) == (8, 3)
+    assert seen.value == files.count() == 8
+
+
 def test_command_line_loads_the_files_of_one_year(spark, tmp_path, capsys):
     data, landing = landed_dataset(spark, tmp_path / "data"), tmp_path / "landing"
     for year in (2012, 2024):

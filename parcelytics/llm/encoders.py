@@ -13,7 +13,7 @@ import os
 import re
 import unicodedata
 from array import array
-from itertools import compress, count, filterfalse
+from itertools import compress, count
 
 import regex
 
@@ -96,9 +96,12 @@ class Encoder:
         if len(self.recent) > self.memory:
             self.recent, self.older = {}, self.recent
         words = self.words(text)
-        if missing := {*filterfalse(self.recent.__contains__, words)}:
-            self._learn(missing)
-        return b"".join(map(self.recent.__getitem__, words))
+        found = [*map(self.recent.get, words)]
+        if missing := [i for i, ids in enumerate(found) if ids is None]:
+            self._learn({words[i] for i in missing})
+            for i in missing:
+                found[i] = self.recent[words[i]]
+        return b"".join(found)
 
 
 class WordEncoder(Encoder):
@@ -126,8 +129,13 @@ class ByteLevelEncoder(Encoder):
     split = staticmethod(regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall)
     #: Special tokens, and characters that only Python takes for white space.
     special = staticmethod(re.compile("<\\||[\x1c-\x1f]").search)
+    #: White space of which several characters may form one piece.
+    wide = staticmethod(re.compile(r"\s\s(?:\s|\Z)").search)
 
     def words(self, text: str) -> list[str]:
+        if "\0" not in text and not self.wide(text):
+            # Line ends are pieces of their own here, so lines leave no words that are joined by one.
+            return [*filter(None, text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0"))]
         words = re.split(r" (?=\S)", text) if re.search(r" (?:\s|$)", text) else text.split(" ")
         words[1:] = [" " + w for w in words[1:]]
         return words

@@ -169,3 +169,11 @@ def test_forgotten_words_are_learned_again(monkeypatch, kind, file):
     encoder = kind(os.path.join(os.environ["TOKENIZER_DIR"], file), 2)
     for text in ["a b c d e", "a b, f's", "", " ", "c Don't 12", "End.\n\nNext  x \n y\tz", "a b c d e"] * 2:
         assert np.frombuffer(encoder.encode(text), "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_lines_leave_no_words_that_a_line_end_joins():
+    encoder = encoders.ByteLevelEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
+    for text in ["one two\nthree, four\nfive", "\n\na \nb\n c", "a\t\nb \tc\t d\n", " a\n\n", "a\n\n\nb", "a\x00b c\n", "x \ny  z "]:
+        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert {"one", " two", "\n", " four", "five"} <= encoder.recent.keys()
+    assert "two\nthree," not in {word.strip() for word in encoder.recent}

@@ -1,9 +1,10 @@
 """Remove every passage that an earlier document already holds, to the byte.
 
 All windows of 50 bytes whose lowest 16-byte hash is the same form one stretch of text, and equal
-windows always fall into stretches with the same hash. Stretches whose hash occurs in one document
-only are left out early; the others meet by hash, and sorting their suffixes shows which windows
-are equal.
+windows always fall into stretches with the same hash. Hashes meet first, with a checksum of their
+stretch: most stretches stand in one document only or are whole copies, and their text never
+leaves its document. Only different stretches that share a hash meet as text, once each, and
+sorting their suffixes shows which windows are equal.
 """
 
 from __future__ import annotations
@@ -12,13 +13,37 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelytics.llm.shared import read, stored, texts, whole_groups
+from parcelytics.llm.shared import read, texts, whole_groups
 from parcelytics.llm.suffix_sorting import equal_prefixes
 
 GRAM = 16
+#: Bytes sent of a stretch's hash and of its checksum; together they tell stretches of any corpus apart.
+KEY, MARK = 6, 5
+
+
+def packed(columns: list[np.ndarray], widths: tuple[int, ...]) -> bytes:
+    """The lowest bytes of whole numbers, all first ones together, then all second ones, which packs well."""
+    return b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8)[:, :w].T.tobytes() for c, w in zip(columns, widths, strict=True))
+
+
+def unpacked(rows: list[bytes], widths: tuple[int, ...]) -> list[np.ndarray]:
+    """The columns of packed rows, end to end."""
+    planes = np.concatenate([np.empty((sum(widths), 0), np.uint8), *(np.frombuffer(r, np.uint8).reshape(sum(widths), -1) for r in rows)], axis=1)
+    out = []
+    for width, end in zip(widths, np.cumsum(widths), strict=True):
+        column = np.zeros((planes.shape[1], 8), np.uint8)
+        column[:, :width] = planes[end - width:end].T
+        out.append(column.view(np.int64)[:, 0])
+    return out
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Which rows differ from the one before."""
+    return np.logical_or.reduce([np.concatenate([[True], c[1:] != c[:-1]])[:len(c)] for c in columns])
 
 
 def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,63 +77,97 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     docs = texts(documents, F.col("doc_id").cast("long").alias("doc_id"))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def dealt(keys: np.ndarray, ids: np.ndarray, part: np.ndarray) -> pa.Table:
-        """One row for each part, with its keys and ids end to end."""
+    def dealt(part: np.ndarray, ids: np.ndarray, columns: list[np.ndarray], widths: tuple[int, ...]) -> pa.Table:
+        """One row for each part, with its numbers and the steps between their ids."""
         order = np.argsort(part, kind="stable")
-        keys, ids = keys[order], ids[order]
+        ids, columns = ids[order], [c[order] for c in columns]
         edges = np.searchsorted(part[order], np.arange(parts + 1))
         filled = np.flatnonzero(np.diff(edges))
-        return pa.table([pa.array(filled), *(pa.array([v[edges[p]:edges[p + 1]].tobytes() for p in filled], pa.binary()) for v in (keys, ids))], names=["part", "keys", "ids"])
+        rows = [packed([np.diff(ids[a:b], prepend=0), *(c[a:b] for c in columns)], (8, *widths)) for a, b in zip(edges[filled], edges[filled + 1], strict=True)]
+        return pa.table({"part": pa.array(filled, pa.int64()), "numbers": pa.array(rows, pa.binary())})
 
-    def sorted_by(table: pa.Table, first: str, second: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Both columns of packed numbers in the order of the first, and where its values begin."""
-        a, b = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in (first, second))
-        order = np.argsort(a, kind="stable")
-        a, b = a[order], b[order]
-        return a, b, np.flatnonzero(np.concatenate([[True], a[1:] != a[:-1]])) if len(a) else np.empty(0, np.int64)
+    def gathered(table: pa.Table, widths: tuple[int, ...]) -> list[np.ndarray]:
+        """The ids and numbers of a part."""
+        rows = [unpacked([row], (8, *widths)) for row in table["numbers"].to_pylist()]
+        return [np.concatenate([np.cumsum(r[0]) for r in rows]), *(np.concatenate([r[i] for r in rows]) for i in range(1, len(widths) + 1))]
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The hashes of a batch, put together by the part that will compare them."""
+        """The hashes and checksums of a batch, put together by the part that will compare them."""
         for batch in batches:
-            found = [np.unique(stretches(text or b"", length)[0]) for text in batch.column("text").to_pylist()]
-            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in found])
-            keys = np.concatenate([*found, np.empty(0, np.int64)])
-            yield from dealt(keys, ids, (keys.view(np.uint64) >> np.uint64(20)) % np.uint64(parts)).to_batches()
+            keys, marks = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            for text in batch.column("text").to_pylist():
+                key, start, end = stretches(text or b"", length)
+                keys.append(key)
+                marks.append(np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(start.tolist(), end.tolist(), strict=True)), np.uint64, len(key)))
+            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys[1:]])
+            key = np.concatenate(keys)
+            part = (key.view(np.uint64) >> np.uint64(20)) % np.uint64(parts)
+            yield from dealt(part, ids, [key, np.concatenate(marks)], (KEY, MARK)).to_batches()
 
     def repeated(table: pa.Table) -> pa.Table:
-        """Which hashes of which documents also occur in another, put together by parts of the documents."""
-        keys, ids, starts = sorted_by(table, "keys", "ids")
+        """The hashes of each document whose stretches are whole copies (odd numbers) or must be compared as text (even ones)."""
+        ids, keys, marks = gathered(table, (KEY, MARK))
+        order = np.argsort(keys, kind="stable")
+        ids, keys, marks = ids[order], keys[order], marks[order]
+        starts = np.flatnonzero(changes(keys))
         shared = np.repeat(np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts), np.diff(np.append(starts, len(keys))))
-        keys, ids = keys[shared], ids[shared]
+        ids, keys, marks = ids[shared], keys[shared], marks[shared]
+        order = np.lexsort((ids, marks, keys))
+        ids, keys, marks = ids[order], keys[order], marks[order]
+        new_key, new_text = changes(keys), changes(keys, marks)
+        later = ids > ids[new_text][np.cumsum(new_text) - 1]
+        group = np.cumsum(new_key) - 1
+        differ = np.bincount(group[new_text], minlength=1)[group] > 1
+        # A document may hold several stretches with one hash.
+        order = np.lexsort((ids, keys))
+        ids, keys, later, differ = ids[order], keys[order], later[order], differ[order]
+        firsts = np.flatnonzero(changes(keys, ids))
+        whole = np.logical_and.reduceat(later, firsts) if len(firsts) else later
+        keep = whole | differ[firsts]
+        ids, found = ids[firsts][keep], (keys[firsts] * 2 + whole)[keep]
+        order = np.argsort(ids, kind="stable")
+        ids, found = ids[order], found[order]
         mixed = ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return dealt(keys, ids, (mixed >> np.uint64(32)) % np.uint64(parts))
+        return dealt((mixed >> np.uint64(32)) % np.uint64(parts), ids, [found], (KEY + 1,))
 
     def by_document(table: pa.Table) -> pa.Table:
-        ids, keys, starts = sorted_by(table, "ids", "keys")
+        ids, found = gathered(table, (KEY + 1,))
+        order = np.argsort(ids, kind="stable")
+        ids, found = ids[order], found[order]
+        starts = np.flatnonzero(changes(ids))
         return pa.table({"doc_id": pa.array(ids[starts], pa.int64()),
-                         "keys": pa.array([keys[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(keys)], strict=True)], pa.binary())})
+                         "keys": pa.array([packed([found[a:b]], (KEY + 1,)) for a, b in zip(starts, [*starts[1:], len(ids)], strict=True)], pa.binary())})
 
-    known = docs.where("doc_id is not null")
-    packed = "part long, keys binary, ids binary"
-    shared = known.mapInArrow(hashes, packed).groupBy("part").applyInArrow(repeated, packed)
-    shared = stored(shared.groupBy("part").applyInArrow(by_document, "doc_id long, keys binary"), "shared_hashes")
+    numbers = "part long, numbers binary"
+    shared = docs.where("doc_id is not null").mapInArrow(hashes, numbers).groupBy("part").applyInArrow(repeated, numbers)
+    shared = shared.groupBy("part").applyInArrow(by_document, "doc_id long, keys binary")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stretches to compare, with their text, and the runs that whole copies cover, without."""
         for batch in batches:
-            ids, keys, begins, found = [], [], [], []
+            out = []
             for doc_id, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "keys")), strict=True):
-                key, start, end = stretches(text, length)
-                at = np.isin(key, np.frombuffer(wanted, np.int64))
-                ids.append(np.full(at.sum(), doc_id))
-                keys.append(key[at])
-                begins.append(start[at])
-                found += [text[a:b] for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
-            if found:
-                yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(v)) for v in (keys, ids, begins)), pa.array(found, pa.binary())],
-                                                 names=["key", "doc_id", "start", "piece"])
+                if not wanted:
+                    continue
+                key, start, end = stretches(text or b"", length)
+                found = unpacked([wanted], (KEY + 1,))[0]
+                short = key & ((1 << 8 * KEY) - 1)
+                copied = np.isin(short, found[found & 1 == 1] >> 1)
+                a, b = start[copied], end[copied]
+                if len(a):
+                    apart = np.flatnonzero(a[1:] > b[:-1])
+                    out += [(doc_id, doc_id, x, y, None) for x, y in zip(a[np.append(0, apart + 1)].tolist(), b[np.append(apart, len(b) - 1)].tolist(), strict=True)]
+                at = np.isin(short, found[found & 1 == 0] >> 1)
+                out += [(k, doc_id, x, y, text[x:y]) for k, x, y in zip(key[at].tolist(), start[at].tolist(), end[at].tolist(), strict=True)]
+            if out:
+                kinds = [pa.int64()] * 4 + [pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)],
+                                                 names=["key", "doc_id", "start", "end", "piece"])
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key"):
+            copied = table.filter(table["piece"].is_null())
+            table = table.filter(table["piece"].is_valid())
             ids, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
             coded = table["piece"].combine_chunks().dictionary_encode()
             code, texts_ = coded.indices.to_numpy(), coded.dictionary.to_pylist()
@@ -116,7 +175,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
             np.minimum.at(first, code, ids)
             sizes = np.fromiter(map(len, texts_), np.int64, len(texts_))
             later = ids > first[code]  # all of the piece stands in an earlier document
-            out = [(ids[later], starts[later], starts[later] + sizes[code[later]])]
+            out = [tuple(copied[c].to_numpy() for c in ("doc_id", "start", "end")), (ids[later], starts[later], starts[later] + sizes[code[later]])]
             # Pieces that share their hash with a different piece may share some windows.
             key_of = np.empty(len(texts_), np.int64)
             key_of[code] = table["key"].to_numpy()
@@ -135,9 +194,10 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
                         out.append((np.full(len(a), ids[row]), starts[row] + a, starts[row] + b + length))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(v)) for v in zip(*out, strict=True)], names=["doc_id", "a", "b"])
 
-    meeting = known.join(shared, "doc_id").mapInArrow(pieces, "key long, doc_id long, start long, piece binary")
+    # Both joins keep all documents on their left, so Spark sends the texts to their places once and uses them twice.
+    meeting = docs.join(shared, "doc_id", "left").select("doc_id", "text", "keys").mapInArrow(pieces, "key long, doc_id long, start long, end long, piece binary")
     found = meeting.repartition("key").sortWithinPartitions("key").mapInArrow(spans, "doc_id long, a long, b long")
-    gone = stored(found.groupBy("doc_id").agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b")), "repeats")
+    gone = found.groupBy("doc_id").agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -123,6 +123,15 @@ def test_repeats_are_removed_to_the_byte(spark, corpus, odd_texts):
     assert [r["n_removed"] for r in repeat_removal.remove_repeats(corpus((None, passage), (None, passage))).collect()] == [0, 0]
 
 
+def test_texts_are_sent_once_to_remove_repeats(spark, corpus):
+    rng = random.Random(6)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(300))
+    found = repeat_removal.remove_repeats(corpus(passage, "x" + passage, passage[:150] + "y" + passage[150:]))
+    assert [r["n_removed"] for r in sorted(found.collect())] == [0, 300, 300]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
+
+
 def test_fuzzy_passages_are_found_and_others_are_not(spark, corpus):
     rng = random.Random(2)
 

@@ -149,6 +149,16 @@ def test_fuzzy_passages_are_found_and_others_are_not(spark, corpus):
     assert passage_matching.shared_passages(corpus()).count() == 0
 
 
+def test_seeds_made_in_small_lots_find_the_same_passages(spark, corpus, monkeypatch):
+    rng = random.Random(8)
+    before, passage, after = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n)) for n in (30, 80, 200))
+    documents = corpus(passage, f"{before} {passage}", "", None, f"{passage} {after}")
+    together = sorted(passage_matching.shared_passages(documents).collect())
+    assert [(r["doc_id"], r["of_doc_id"]) for r in together] == [(1, 0), (4, 0)]
+    monkeypatch.setattr(passage_matching, "AT_ONCE", 50)
+    assert sorted(passage_matching.shared_passages(documents).collect()) == together
+
+
 def test_chains_prefer_matches_in_order():
     how = passage_matching.Matching()
     x, y = np.array([0, 5, 10, 15, 15]), np.array([100, 105, 30, 115, 400])

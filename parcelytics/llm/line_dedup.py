@@ -149,7 +149,8 @@ def drop_shared_lines(documents: DataFrame, at_least: int = 10) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.binary())],
                                              names=["doc_id", "n_lines", "n_dropped", "text"])
 
-    joined = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("of")), "left").select("doc_id", "text", "drop")
+    # Merged at every size: a broadcast would save small corpora the shuffle of their texts, but its memory follows the corpus.
+    joined = docs.join(dropped.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of")), "left").select("doc_id", "text", "drop")
     return joined.mapInArrow(remove, "doc_id long, n_lines long, n_dropped long, text binary").withColumn("text", F.col("text").cast("string"))
 
 

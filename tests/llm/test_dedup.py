@@ -82,6 +82,12 @@ def test_shared_lines_go_from_every_document(spark, corpus, odd_texts):
     assert line_dedup.drop_shared_lines(corpus()).count() == 0
 
 
+def test_texts_are_merged_with_their_dropped_lines_at_every_size(corpus, capsys):
+    line_dedup.drop_shared_lines(corpus("a\nb", "a"), at_least=2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_perfect_hash_numbers_keys_without_gaps():
     keys = np.unique(np.random.default_rng(0).integers(0, 1 << 63, 5000, dtype=np.uint64))
     perfect = line_dedup.PerfectHash.of(keys)

@@ -2,18 +2,17 @@
 
 A tokenizer cuts a text into pieces and encodes each on its own. Here a text is first cut at
 spaces, which is fast, and most words are then found in memory. A new word is cut into the
-tokenizer's pieces, and pieces not met before are encoded together, without the slow cleaning and
-cutting steps that they no longer need.
+tokenizer's pieces, and pieces not met before go straight to its BPE model, without the slow
+cleaning and cutting steps that they no longer need.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import unicodedata
 from array import array
-from itertools import compress, count
+from collections.abc import Callable
 
 import regex
 
@@ -21,6 +20,19 @@ import regex
 MEMORY = 650_000
 #: A word that ends in one of these mostly is a piece followed by another.
 STOPS = {",", ".", ":", ";", "!", "?"}
+#: Byte-level models write bytes that are no visible Latin-1 characters as the characters from 256 on.
+BYTE_LEVEL = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
+class Memory(dict[str, bytes]):
+    """Ids of words, which are learnt when they are first looked up."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.learn(word)
+        return ids
 
 
 class Encoder:
@@ -31,21 +43,13 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as file:
-            plain = json.load(file)
-        # Pieces come one to a line.
-        steps = [{"type": "Split", "pattern": {"String": "\n"}, "behavior": "Isolated", "invert": False},
-                 {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
-        plain |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}
-        self.plain = Tokenizer.from_str(json.dumps(plain))
-        self.line_end = self.plain.encode("\n", add_special_tokens=False).ids[0]
-        self.code, self.id_bytes = "H" if id_bytes == 2 else "I", id_bytes
+        self.model = self.tokenizer.model
+        self.code = "H" if id_bytes == 2 else "I"
         self.memory = MEMORY
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.forget()
 
     def forget(self) -> None:
-        self.recent, self.older = {}, {}
+        self.recent, self.older = Memory(self._learn), {}
 
     def words(self, text: str) -> list[str]:
         """Cut a text where no piece reaches across."""
@@ -62,46 +66,30 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        recent, older = self.recent, self.older
-        new, cut = set(), []
-        for word in words:
-            if word in older:
-                recent[word] = older[word]
-            elif self.is_piece(word):
-                new.add(word)
-            elif (pieces := [word[:-1], word[-1]] if word[-1:] in STOPS and self.is_piece(word[:-1]) else self.cut(word)) is None:
-                recent[word] = self._whole(word)
-            else:
-                cut.append((word, pieces))
-                for piece in pieces:
-                    if piece not in recent:
-                        if piece in older:
-                            recent[piece] = older[piece]
-                        elif "\n" in piece:  # white space, of which there are few kinds
-                            recent[piece] = self._whole(piece)
-                        else:
-                            new.add(piece)
-        if new:
-            ids = self.plain.encode_batch_fast(["\n".join([*new, ""])], add_special_tokens=False)[0].ids
-            data, size, start = array(self.code, ids).tobytes(), self.id_bytes, 0
-            ends = compress(count(0, size), map(self.line_end.__eq__, ids))
-            for piece, end in zip(new, ends, strict=True):
-                recent[piece] = data[start:end]
-                start = end + size
-        for word, pieces in cut:
-            recent[word] = b"".join([recent[piece] for piece in pieces])
+    def _piece(self, piece: str) -> bytes:
+        plain = piece.replace(" ", "Ġ") if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(BYTE_LEVEL)
+        return array(self.code, [token.id for token in self.model.tokenize(plain)]).tobytes()
+
+    def _learn(self, word: str) -> bytes:
+        if (ids := self.older.get(word)) is not None:
+            return ids
+        if self.is_piece(word):
+            return self._piece(word)
+        if (pieces := [word[:-1], word[-1]] if word[-1:] in STOPS and self.is_piece(word[:-1]) else self.cut(word)) is None:
+            return self._whole(word)
+        found = []
+        for piece in pieces:
+            if (ids := self.recent.get(piece)) is None:
+                if (ids := self.older.get(piece)) is None:
+                    ids = self._piece(piece)
+                self.recent[piece] = ids
+            found.append(ids)
+        return b"".join(found)
 
     def encode(self, text: str) -> bytes:
         if len(self.recent) > self.memory:
-            self.recent, self.older = {}, self.recent
-        words = self.words(text)
-        found = [*map(self.recent.get, words)]
-        if missing := [i for i, ids in enumerate(found) if ids is None]:
-            self._learn({words[i] for i in missing})
-            for i in missing:
-                found[i] = self.recent[words[i]]
-        return b"".join(found)
+            self.recent, self.older = Memory(self._learn), self.recent
+        return b"".join(map(self.recent.__getitem__, self.words(text)))
 
 
 class WordEncoder(Encoder):

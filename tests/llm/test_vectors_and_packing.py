@@ -177,3 +177,14 @@ def test_lines_leave_no_words_that_a_line_end_joins():
         assert np.frombuffer(encoder.encode(text), "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
     assert {"one", " two", "\n", " four", "five"} <= encoder.recent.keys()
     assert "two\nthree," not in {word.strip() for word in encoder.recent}
+
+
+@pytest.mark.parametrize(("kind", "file"), [(encoders.WordEncoder, "word_bpe_49k.json"), (encoders.ByteLevelEncoder, "byte_bpe_50k.json")])
+def test_only_whole_words_pass_the_slow_steps_of_a_tokenizer(monkeypatch, kind, file):
+    encoder = kind(os.path.join(os.environ["TOKENIZER_DIR"], file), 2)
+    texts = ["plain words, and plain (others)", "caf\u00e9 \u00df\u00fc\u00df \u65e5\u672c\u8a9e \U0001f600!", "soft\u00adhyphen \u00a0wide\u2003space", "bell\x07 \x7f\x85 tab\tend\r\n"]
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    slow: list[str] = []
+    monkeypatch.setattr(encoder, "_whole", slow.append)
+    assert [np.frombuffer(encoder.encode(text), "<u2").tolist() for text in texts] == expected
+    assert not slow

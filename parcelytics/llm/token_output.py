@@ -75,8 +75,8 @@ class EliasFano:
 _ENCODERS: dict[tuple[str, int], ByteLevelEncoder] = {}
 
 
-#: Words that frugal tasks keep in memory.
-FEW_WORDS = 150_000
+#: Words, and ids of a file, that frugal tasks keep in memory.
+FEW_WORDS, FEW_IDS = 150_000, 1_000_000
 
 
 def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int = 0, frugal: bool = False) -> None:
@@ -85,8 +85,8 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int
     ``tokenizer`` is the path of a byte-level BPE file of the tokenizers library that every
     executor can read. A null text counts as empty; every document, empty ones too, ends with
     ``end_id``. Rows without an id come first, and rows that share one stand side by side, in the
-    order of their texts. Other columns are ignored. With ``frugal``, tasks remember fewer words and
-    leave none behind, which takes longer but spares the memory that other stages of a job need.
+    order of their texts. Other columns are ignored. With ``frugal``, tasks write shorter files, remember
+    fewer words and leave none behind, which takes longer but spares the memory that other stages of a job need.
     """
     from tokenizers import Tokenizer
 
@@ -100,6 +100,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int
         end = end_id.to_bytes(size, "little")
         part, before_ids, before_docs = TaskContext.get().partitionId(), 0, 0
         ids, doc_ids, lengths, held = [], [], [], 0
+        most = FEW_IDS if frugal else IDS_PER_FILE
 
         def file() -> pa.RecordBatch:
             ends = EliasFano.of(np.cumsum(lengths))
@@ -114,7 +115,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int
                 doc_ids.append(doc_id)
                 lengths.append(len(found) // size)
                 held += lengths[-1]
-                if held >= IDS_PER_FILE:
+                if held >= most:
                     yield file()
                     before_ids, before_docs = before_ids + held, before_docs + len(doc_ids)
                     ids, doc_ids, lengths, held = [], [], [], 0

@@ -176,3 +176,13 @@ def test_pipeline_on_odd_documents(spark, data_root, tmp_path):
         docs = spark.read.parquet(str(tmp_path / name))
         assert docs.count() > 0, name
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() == docs.count()
+
+
+def test_frugal_tasks_hold_fewer_ids_before_they_write_them(spark, corpus, tmp_path):
+    documents = corpus(*[(1, "a " * 600_000)] * 4)  # rows that share an id go to one task
+    for frugal in (False, True):
+        token_output.write_tokens(documents, TOKENIZER, str(tmp_path / str(frugal)), frugal=frugal)
+    plain, short = (token_output.read_tokens(spark, str(tmp_path / str(frugal))).orderBy("start").collect() for frugal in (False, True))
+    assert plain == short
+    most = [spark.read.parquet(str(tmp_path / str(frugal))).agg(F.max("n_ids")).first()[0] for frugal in (False, True)]
+    assert most[1] < 2_000_000 < most[0]
